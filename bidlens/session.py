@@ -64,3 +64,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers (needed by pandas-based steps).
+
+    Clusters normally install the package or pass it with ``--py-files``; when the
+    workers may not see it, a zip of the package is added to the session once.
+    """
+    import os
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="bidlens-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "bidlens"), "zip",
+                                  os.path.dirname(package_dir), os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
