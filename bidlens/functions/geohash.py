@@ -20,25 +20,42 @@ _BITS = 15
 _CELLS = 1 << _BITS
 
 
+def _interleave(a: int, b: int) -> int:
+    """Bits a2 b1 a1 b0 a0 of a 3-bit and a 2-bit value."""
+    return (((a >> 2) & 1) << 4 | ((b >> 1) & 1) << 3 | ((a >> 1) & 1) << 2
+            | (b & 1) << 1 | (a & 1))
+
+
+# Character of each (3-bit, 2-bit) pair, indexed by a * 4 + b: every geohash character
+# alternates the bits of its two coordinates, starting with the one that gives 3 bits.
+PAIR_CHARS = "".join(BASE32[_interleave(a, b)] for a in range(8) for b in range(4))
+
+
 def _index(v: Column, span: float) -> Column:
     raw = F.floor(v / F.lit(span / _CELLS)) + F.lit(_CELLS // 2)
-    return F.least(raw, F.lit(_CELLS - 1)).cast("long")
+    return F.least(raw, F.lit(_CELLS - 1)).cast("int")
+
+
+def _char(three: Column, three_shift: int, two: Column, two_shift: int) -> Column:
+    a = F.shiftright(three, three_shift).bitwiseAND(7)
+    b = F.shiftright(two, two_shift).bitwiseAND(3)
+    return F.substring(F.lit(PAIR_CHARS), a * 4 + b + 1, 1)
 
 
 def geohash6(lat: Column, lon: Column) -> Column:
-    """Cell of numeric coordinates; null when NaN or outside [-90, 90] x [-180, 180]."""
+    """Cell of numeric coordinates; null when NaN or outside [-90, 90] x [-180, 180].
+
+    Character 2k takes 3 longitude bits and 2 latitude bits, character 2k+1 the
+    reverse, so each character is one lookup in ``PAIR_CHARS``; the expression stays
+    small enough for whole-stage code generation.
+    """
     valid = (~F.isnan(lat) & ~F.isnan(lon) & lat.between(-90.0, 90.0)
              & lon.between(-180.0, 180.0))
     x, y = _index(lon, 360.0), _index(lat, 180.0)
-    code = F.lit(0).cast("long")
-    for j in range(_BITS):
-        shift = _BITS - 1 - j
-        code = (code
-                + F.shiftleft(F.shiftright(x, shift).bitwiseAND(1), 29 - 2 * j)
-                + F.shiftleft(F.shiftright(y, shift).bitwiseAND(1), 28 - 2 * j))
-    chars = [F.substring(F.lit(BASE32),
-                         (F.shiftright(code, 25 - 5 * i).bitwiseAND(31) + 1).cast("int"), 1)
-             for i in range(6)]
+    chars = []
+    for k in range(3):
+        chars.append(_char(x, 12 - 5 * k, y, 13 - 5 * k))
+        chars.append(_char(y, 10 - 5 * k, x, 10 - 5 * k))
     return F.when(valid, F.concat(*chars))
 
 

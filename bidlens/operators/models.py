@@ -3,7 +3,9 @@
 Users are described by their merged tag weights.  Each user's tags become a hashed
 sparse vector (``HashingTF``; a tag of weight w counts ceil(log2(1 + w)) times, so one
 very heavy tag does not drown the rest).  Training runs on Spark ML, whose optimisers
-aggregate gradients across partitions; no user data is collected to the driver.
+aggregate gradients across partitions; no user data is collected to the driver.  The
+per-user feature table is checkpointed once, so the optimiser's passes, the held-out
+evaluation and the scoring read it instead of re-deriving it from the log.
 
 - Click propensity: logistic regression on (user, outcome) rows weighted by the user's
   logged clicks (label 1) and non-clicked impressions (label 0), so the prediction
@@ -22,6 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.session import checkpoint_root
+
 NUM_FEATURES = 1 << 18
 
 
@@ -55,6 +59,8 @@ def train_click_model(docs: DataFrame, outcomes: DataFrame, holdout: float = 0.2
     users = docs.join(outcomes, "user_id").where((F.col("impressions") + F.col("clicks")) > 0)
     users = users.withColumn(
         "held_out", (F.abs(F.xxhash64("user_id", F.lit(seed))) % 1000) < int(holdout * 1000))
+    checkpoint_root(users.sparkSession)
+    users = users.checkpoint()
     pos = users.select("*", F.lit(1.0).alias("label"), F.col("clicks").cast("double").alias("w"))
     neg = users.select("*", F.lit(0.0).alias("label"),
                        F.greatest(F.col("impressions") - F.col("clicks"), F.lit(0))
@@ -77,5 +83,7 @@ def user_segments(docs: DataFrame, k: int = 8, seed: int = 7) -> tuple[PipelineM
     pipeline = Pipeline(stages=[_hashing(), Normalizer(inputCol="features", outputCol="norm"),
                                 KMeans(featuresCol="norm", predictionCol="segment", k=k,
                                        seed=seed, maxIter=30)])
+    checkpoint_root(docs.sparkSession)
+    docs = docs.checkpoint()
     model = pipeline.fit(docs)
     return model, model.transform(docs).select("user_id", F.col("segment").cast("int"))

@@ -40,8 +40,13 @@ def ingest_path_job(spark: SparkSession, input_path: str, output_path: str,
 
 def ingest_by_region_job(spark: SparkSession, lines: DataFrame, output_path: str,
                          mode: str = "errorifexists") -> None:
-    """Writes the typed log partitioned by provincename, then cityname."""
-    (IG.typed_log(lines).write.mode(mode).option("compression", "snappy")
+    """Writes the typed log partitioned by provincename, then cityname.
+
+    A rebalance by the partition columns gathers each region's rows before writing, so
+    a folder holds a few large files instead of one small file per input task; adaptive
+    execution splits a heavy region into several right-sized files."""
+    (IG.typed_log(lines).hint("rebalance", "provincename", "cityname")
+     .write.mode(mode).option("compression", "snappy")
      .partitionBy("provincename", "cityname").parquet(output_path))
 
 
