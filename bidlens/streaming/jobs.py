@@ -115,15 +115,16 @@ PROFILE_STATE = "tags array<string>, weights array<bigint>"
 
 def _accumulate_profiles(key, batches, state):
     """Adds a user's new tag weights to the running totals kept in state and emits the
-    user's full rendered profile."""
+    user's full rendered profile (a null tag renders to nothing, as in the batch job)."""
     totals: dict[str, int] = {}
     if state.exists:
         tags, weights = state.get
         totals = dict(zip(tags, weights))
     for pdf in batches:
-        for tag, weight in pdf.groupby("tag", dropna=False)["weight"].sum().items():
+        named = pdf[pdf["tag"].notna()]
+        for tag, weight in named.groupby("tag")["weight"].sum().items():
             totals[tag] = totals.get(tag, 0) + int(weight)
-    ordered = sorted((t, w) for t, w in totals.items() if t is not None)
+    ordered = sorted(totals.items())
     state.update(([t for t, _ in ordered], [w for _, w in ordered]))
     rendered = ",".join(f"({t},{w})" for t, w in ordered)
     yield pd.DataFrame({"user_id": [key[0]], "tags": [rendered]})

@@ -21,6 +21,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -33,6 +35,14 @@ def _norm(v):
 
 
 def _close(a, b) -> bool:
+    if isinstance(a, dict):
+        a = list(a.values())
+    if isinstance(b, dict):
+        b = list(b.values())
+    if hasattr(a, "asDict"):
+        a = list(a)
+    if hasattr(b, "asDict"):
+        b = list(b)
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)

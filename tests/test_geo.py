@@ -128,3 +128,23 @@ def test_area_reports(spark):
                                   "profiles_with_area_tags", "area_table_refresh"])
 def test_runs_on_tables(spark, sf001, name):
     assert getattr(P, name)(spark, sf001).count() > 0
+
+
+@pytest.mark.parametrize("name", ["poi_rows", "poi_count_report", "poi_type_by_area",
+                                  "response_area_report", "response_business_areas",
+                                  "event_geo_cells", "event_business_areas",
+                                  "unresolved_geo_cells", "area_cell_coverage",
+                                  "business_area_funnel", "business_area_tags",
+                                  "profiles_with_area_tags"])
+def test_matches_sql(spark, sf001, name):
+    from bidlens.plans.reference_sql import load_sql
+    from tests.helpers import assert_same_rows, duckdb_rows
+    got = getattr(P, name)(spark, sf001).collect()
+    assert_same_rows(got, duckdb_rows(sf001, load_sql(name)))
+
+
+def test_refresh_matches_sql(spark, sf001):
+    from bidlens.plans.reference_sql import load_sql
+    from tests.helpers import assert_same_rows, duckdb_rows
+    got = P.area_table_refresh(spark, sf001).collect()
+    assert_same_rows(got, duckdb_rows(sf001, load_sql("area_table_refresh")))

@@ -105,3 +105,18 @@ def test_device_groups(spark):
     got = {r.device_key: r.group_key for r in P.device_identity_components(log).collect()}
     assert got == {"IM: 1": "ID: f", "MC: m": "ID: f", "ID: f": "ID: f", "OD: o": "OD: o",
                    "AD: x": "AD: x"}
+
+
+@pytest.mark.parametrize("name,job", [("labeled_components", "labeled_components"),
+                                      ("component_size_histogram", "component_size_histogram"),
+                                      ("graph_group_report", "graph_group_report"),
+                                      ("device_identity_components",
+                                       "device_identity_components_report")])
+def test_graph_reports_match_sql(spark, sf001, name, job):
+    got = getattr(P, job)(spark, sf001).collect()
+    assert_same_rows(got, duckdb_rows(sf001, load_sql(name)))
+
+
+def test_unified_profiles_match_sql(spark, sf001):
+    got = P.unified_profiles(spark, sf001).collect()
+    assert_same_rows(got, duckdb_rows(sf001, load_sql("unified_profiles")))
