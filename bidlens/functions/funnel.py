@@ -45,6 +45,21 @@ def _conditions() -> dict[str, Column]:
     }
 
 
+def funnel_contributions() -> list[Column]:
+    """Each row's contribution to the nine metrics (1/0 counts, prices / 1000 or 0)."""
+    cond = _conditions()
+    counts = [F.when(cond[name], 1).otherwise(0).cast("bigint").alias(name)
+              for name in COUNT_METRICS]
+    win = F.when(cond["won"], F.coalesce(F.col("winprice"), F.lit(0.0)) / 1000.0)
+    cost = F.when(cond["won"], F.coalesce(F.col("adpayment"), F.lit(0.0)) / 1000.0)
+    return counts + [win.otherwise(0.0).alias("win_spend"), cost.otherwise(0.0).alias("ad_cost")]
+
+
+def with_funnel_metrics(log):
+    """The log with its per-row funnel contributions as nine extra columns."""
+    return log.select("*", *funnel_contributions())
+
+
 def funnel_aggregates() -> list[Column]:
     """Aggregate expressions for the nine metrics, named as in ``FUNNEL_METRICS``."""
     cond = _conditions()

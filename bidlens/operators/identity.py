@@ -54,3 +54,14 @@ def user_activity_summary(log: DataFrame, entries: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("events"),
         F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
         F.count_distinct("app").alias("apps"))
+
+
+def daily_active_users(log: DataFrame) -> DataFrame:
+    """Distinct identified users and their events per request day and province (rows
+    without a well-formed request time fall in the null day)."""
+    day = F.substring(exact_time(F.col("requestdate")), 1, 10)
+    per_user = (identified_events(log).where(F.col("user_id").isNotNull())
+                .groupBy(day.alias("day"), "provincename", "user_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return per_user.groupBy("day", "provincename").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("events"))

@@ -22,6 +22,12 @@ from bidlens.operators.lookups import (LOOKUP_ID, OWN_NAME, app_lookup_keys,
 REGION = ["provincename", "cityname"]
 
 
+def query_log(log: DataFrame, sql: str, view: str = "data") -> DataFrame:
+    """Runs Spark SQL over the log registered as a temporary view named ``view``."""
+    log.createOrReplaceTempView(view)
+    return log.sparkSession.sql(sql)
+
+
 def funnel_by(log: DataFrame, *keys) -> DataFrame:
     """The nine funnel metrics per distinct value of ``keys`` (names or Columns)."""
     return log.groupBy(*keys).agg(*funnel_aggregates())

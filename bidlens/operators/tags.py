@@ -11,7 +11,8 @@ The built-in rules for an identified event, each of weight 1:
 - app: the resolved app name, unprefixed;
 - keywords: each ``|``-separated piece of 3 to 8 code points that is not a stop word
   (compared exactly, repeats count, no trimming or case folding);
-- device: the operating-system, network and carrier codes.
+- device: the operating-system, network and carrier codes;
+- business areas (when an area table is given): each area of the event's cell.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bidlens.functions.codes import carrier_code, network_code, os_code
+from bidlens.functions.geohash import geohash6_text
 from bidlens.functions.parsing import is_not_blank
+from bidlens.operators.geo import business_area_tags
 from bidlens.operators.identity import identified_events
 from bidlens.operators.lookups import broadcast_if_small, resolve_app_name
 
@@ -69,22 +72,36 @@ def _drop_stop_words(tagged: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def event_tags(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
-               keyword_prefix: str = "") -> DataFrame:
-    """Unmerged tags ``(sessionid, user_id, tag, weight)`` of every event with a user id."""
+               keyword_prefix: str = "", area_cells: DataFrame | None = None) -> DataFrame:
+    """Unmerged tags ``(sessionid, user_id, tag, weight)`` of every event with a user id.
+
+    With ``area_cells``, each business area of the event's geohash cell is a further
+    unprefixed tag (the cell table is joined per row, broadcast when proven small).
+    """
     events = identified_events(log).where(F.col("user_id").isNotNull())
     named = resolve_app_name(events, entries, "_app")
     fixed = F.array(*slot_tag_entries(), _entry(F.col("_app")), *device_tag_entries())
+    extra = keyword_tag_entries(keyword_prefix)
+    if area_cells is not None:
+        cells = broadcast_if_small(area_cells.select(F.col("geohash").alias("_cell"),
+                                                     F.col("areas").alias("_areas")))
+        named = named.withColumn("_g", geohash6_text(F.col("lat"), F.col("long"))) \
+            .join(cells, F.col("_g") == F.col("_cell"), "left")
+        extra = F.concat(extra, F.transform(
+            F.coalesce(F.col("_areas"), F.array().cast("array<string>")), lambda a: _entry(a)))
     tagged = named.select("sessionid", "user_id", F.inline(
-        F.concat(fixed, keyword_tag_entries(keyword_prefix)).cast(_RAW_ARRAY)))
+        F.concat(fixed, extra).cast(_RAW_ARRAY)))
     return _drop_stop_words(tagged, stop_words).select("sessionid", "user_id", "tag", "weight")
 
 
 def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
-                     keyword_prefix: str = "") -> DataFrame:
+                     keyword_prefix: str = "", area_cells: DataFrame | None = None) -> DataFrame:
     """Summed tag weights per ``(user_id, tag)``.
 
     App tags whose own name is blank carry the app id and a lookup flag; they are
     merged per (user, app id) first, so only that small aggregate meets the dictionary.
+    With ``area_cells``, business-area tags (aggregated per user and cell before they
+    meet the cell table) are merged in as well.
     """
     events = identified_events(log).where(F.col("user_id").isNotNull())
     own = F.when(is_not_blank(F.col("appname")), F.col("appname"))
@@ -99,7 +116,10 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
                 .join(d, F.col("tag") == F.col("_dict_appid"), "left")
                 .select("user_id", F.coalesce("_dict_name", "tag").alias("tag"), "weight"))
     direct = partial.where(~F.col("lookup")).select("user_id", "tag", "weight")
-    return merge_tag_weights(direct.unionByName(resolved))
+    merged = direct.unionByName(resolved)
+    if area_cells is not None:
+        merged = merged.unionByName(business_area_tags(log, area_cells))
+    return merge_tag_weights(merged)
 
 
 def keyword_counts(log: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.operators import geo as G
 from bidlens.operators import replies as RP
 from bidlens.operators.lookups import app_dictionary_entries
-from bidlens.operators.tags import merge_tag_weights, user_tag_weights
+from bidlens.operators.tags import user_tag_weights
 from bidlens.session import new_work_dir
 from bidlens.sources.tables import (read_ad_log, read_app_dictionary_lines, read_area_cells,
                                     read_geo_replies, read_stop_words, table_path)
@@ -86,9 +86,7 @@ def profiles_with_area_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = app_dictionary_entries(
         read_app_dictionary_lines(spark, table_path(tables_dir, "app_dictionary")))
     stop = read_stop_words(spark, table_path(tables_dir, "stop_words"))
-    weights = user_tag_weights(log, entries, stop)
-    areas = G.business_area_tags(log, _cells(spark, tables_dir))
-    return merge_tag_weights(weights.unionByName(areas))
+    return user_tag_weights(log, entries, stop, area_cells=_cells(spark, tables_dir))
 
 
 def area_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.schema import LOG_SCHEMA
 from bidlens.operators import ingest as IG
+from bidlens.operators.reports import region_funnel
 from bidlens.session import new_work_dir
+from bidlens.sinks.text import write_ad_log
 from bidlens.sources.tables import read_log_lines, table_path
 
 RETURNED = ["sessionid", "requestmode", "iswin", "winprice", "adpayment", "provincename",
@@ -27,8 +29,7 @@ def rejected_path(output_path: str) -> str:
 def ingest_job(spark: SparkSession, lines: DataFrame, output_path: str,
                mode: str = "errorifexists") -> None:
     """Writes kept lines as typed Snappy Parquet and rejected lines beside them."""
-    (IG.typed_log(lines).write.mode(mode).option("compression", "snappy")
-     .parquet(output_path))
+    write_ad_log(IG.typed_log(lines), output_path, mode=mode)
     IG.rejected_lines(lines).write.mode(mode).parquet(rejected_path(output_path))
 
 
@@ -45,9 +46,7 @@ def ingest_by_region_job(spark: SparkSession, lines: DataFrame, output_path: str
     A rebalance by the partition columns gathers each region's rows before writing, so
     a folder holds a few large files instead of one small file per input task; adaptive
     execution splits a heavy region into several right-sized files."""
-    (IG.typed_log(lines).hint("rebalance", "provincename", "cityname")
-     .write.mode(mode).option("compression", "snappy")
-     .partitionBy("provincename", "cityname").parquet(output_path))
+    write_ad_log(IG.typed_log(lines), output_path, by_region=True, mode=mode)
 
 
 def read_by_region(spark: SparkSession, path: str) -> DataFrame:
@@ -82,3 +81,9 @@ def ingest_log_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "ingest-by-region")
     ingest_by_region_job(spark, _lines(spark, tables_dir), out)
     return read_by_region(spark, out).select(*REGION_RETURNED)
+
+
+def raw_log_region_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region funnel computed straight from raw lines (typing and report in one
+    plan, nothing written), to check ingest and the report agree end to end."""
+    return region_funnel(IG.typed_log(_lines(spark, tables_dir)))

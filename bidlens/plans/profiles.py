@@ -79,3 +79,7 @@ def profile_history_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.latest_profiles(read_profile_table(spark, table_path(tables_dir, "profile_store")))
+
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.daily_active_users(_log(spark, tables_dir))

@@ -80,3 +80,8 @@ def test_text_round_trip_and_modes(spark, scratch):
         P.ingest_by_region_job(spark, _lines(spark, lines), by_region)
     P.ingest_by_region_job(spark, _lines(spark, lines[:1]), by_region, mode="overwrite")
     assert P.read_by_region(spark, by_region).count() == 1
+
+
+def test_raw_region_funnel_matches_sql(spark, sf001):
+    got = P.raw_log_region_funnel(spark, sf001).collect()
+    assert_same_rows(got, duckdb_rows(sf001, load_sql("raw_log_region_funnel")))

@@ -113,3 +113,21 @@ def test_daily_job_creates_store(spark, scratch, sf0001):
     users = P.user_tag_weights(spark, sf0001).select("user_id").distinct().count()
     assert out.count() == users
     assert out.where(F.col("day") != "20260301").count() == 0
+
+
+def test_daily_active_users_matches_sql(spark, sf001):
+    got = P.daily_active_users(spark, sf001).collect()
+    assert_same_rows(got, duckdb_rows(sf001, load_sql("daily_active_users")))
+
+
+def test_event_tags_with_area_cells(spark):
+    entries = app_dictionary_entries(spark.createDataFrame([], "line_no bigint, value string"))
+    stop = spark.createDataFrame([], "word string")
+    cells = spark.createDataFrame([("wx4ew8", ["A", "B"])], "geohash string, areas array<string>")
+    log = _log(spark, [dict(sessionid="s", imei="1", appname="x", lat="39.991957",
+                            long="116.310003")])
+    tags = sorted(r.tag for r in TG.event_tags(log, entries, stop, area_cells=cells).collect())
+    assert "A" in tags and "B" in tags and len(tags) == 8
+    weights = {r.tag: r.weight for r in TG.user_tag_weights(log, entries, stop,
+                                                            area_cells=cells).collect()}
+    assert weights["A"] == 1 and weights["B"] == 1
