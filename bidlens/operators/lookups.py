@@ -12,7 +12,8 @@ Two ways to attach dictionary names are offered:
 - ``app_lookup_keys`` + ``attach_app_name`` for reports: aggregate the log first by
   ``(own name, app id when the name is blank)``, then join that small aggregate to
   the dictionary.  The join then sees one row per key instead of one per event, so
-  a hot app id costs nothing.
+  a hot app id costs nothing; adaptive execution broadcasts the smaller side when
+  its runtime size allows.
 """
 
 from __future__ import annotations
@@ -77,15 +78,13 @@ def app_lookup_keys(log: DataFrame) -> DataFrame:
 def attach_app_name(keyed: DataFrame, entries: DataFrame, out: str = "appname") -> DataFrame:
     """Resolve names on a table that carries ``app_lookup_keys`` columns.
 
-    Rows with an own name bypass the join; only the rest meet the dictionary, so the
-    join's key has no null hot spot.  Both branches read the same upstream exchange.
+    One left join on the lookup id: rows with an own name have a null lookup id and
+    match nothing.  (Splitting the rows into two filtered branches would make Catalyst
+    push each filter below the upstream aggregate and scan the log twice.)
     """
     d = entries.select(F.col("appid").alias("_dict_appid"),
                        F.col("appname").alias("_dict_appname"))
-    named = keyed.where(F.col(LOOKUP_ID).isNull()) \
-        .withColumn(out, F.col(OWN_NAME))
-    looked = keyed.where(F.col(LOOKUP_ID).isNotNull()) \
-        .join(d, F.col(LOOKUP_ID) == F.col("_dict_appid"), "left") \
-        .withColumn(out, F.coalesce(F.col("_dict_appname"), F.col(LOOKUP_ID))) \
-        .drop("_dict_appid", "_dict_appname")
-    return named.unionByName(looked).drop(OWN_NAME, LOOKUP_ID)
+    joined = keyed.join(d, F.col(LOOKUP_ID) == F.col("_dict_appid"), "left")
+    name = F.when(F.col(LOOKUP_ID).isNull(), F.col(OWN_NAME)) \
+        .otherwise(F.coalesce(F.col("_dict_appname"), F.col(LOOKUP_ID)))
+    return joined.withColumn(out, name).drop(OWN_NAME, LOOKUP_ID, "_dict_appid", "_dict_appname")

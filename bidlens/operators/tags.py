@@ -112,11 +112,10 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
     kept = _drop_stop_words(tagged, stop_words)
     partial = kept.groupBy("user_id", "tag", "lookup").agg(F.sum("weight").alias("weight"))
     d = entries.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
-    resolved = (partial.where("lookup")
-                .join(d, F.col("tag") == F.col("_dict_appid"), "left")
-                .select("user_id", F.coalesce("_dict_name", "tag").alias("tag"), "weight"))
-    direct = partial.where(~F.col("lookup")).select("user_id", "tag", "weight")
-    merged = direct.unionByName(resolved)
+    joined = partial.join(d, F.col("lookup") & (F.col("tag") == F.col("_dict_appid")), "left")
+    merged = joined.select(
+        "user_id", F.when(F.col("lookup"), F.coalesce("_dict_name", "tag"))
+        .otherwise(F.col("tag")).alias("tag"), "weight")
     if area_cells is not None:
         merged = merged.unionByName(business_area_tags(log, area_cells))
     return merge_tag_weights(merged)
