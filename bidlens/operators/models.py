@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from bidlens.session import checkpoint_root
 
-NUM_FEATURES = 1 << 18
+# Hashed feature space; k-means centres are dense, so its cost grows with this size.
+NUM_FEATURES = 1 << 16
 
 
 def tag_documents(weights: DataFrame) -> DataFrame:
@@ -45,12 +46,13 @@ def click_outcomes(events: DataFrame) -> DataFrame:
         F.count_if((F.col("requestmode") == 3) & eff).alias("clicks"))
 
 
-def _hashing() -> HashingTF:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
+def _hashing(num_features: int = NUM_FEATURES) -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features)
 
 
 def train_click_model(docs: DataFrame, outcomes: DataFrame, holdout: float = 0.2,
-                      seed: int = 7, reg: float = 0.01) -> tuple[PipelineModel, DataFrame, float]:
+                      seed: int = 7, reg: float = 0.01,
+                      num_features: int = NUM_FEATURES) -> tuple[PipelineModel, DataFrame, float]:
     """Fits the propensity model on a hash-selected share of users.
 
     Returns the model, per-user scores ``(user_id, impressions, clicks,
@@ -67,8 +69,8 @@ def train_click_model(docs: DataFrame, outcomes: DataFrame, holdout: float = 0.2
                        .cast("double").alias("w"))
     samples = pos.unionByName(neg).where(F.col("w") > 0)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
-                            regParam=reg, maxIter=50)
-    model = Pipeline(stages=[_hashing(), lr]).fit(samples.where(~F.col("held_out")))
+                            regParam=reg, maxIter=30, tol=1e-5)
+    model = Pipeline(stages=[_hashing(num_features), lr]).fit(samples.where(~F.col("held_out")))
     test = model.transform(samples.where(F.col("held_out")))
     auc = BinaryClassificationEvaluator(labelCol="label", weightCol="w",
                                         rawPredictionCol="rawPrediction").evaluate(test)
@@ -78,11 +80,12 @@ def train_click_model(docs: DataFrame, outcomes: DataFrame, holdout: float = 0.2
     return model, scored, auc
 
 
-def user_segments(docs: DataFrame, k: int = 8, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
+def user_segments(docs: DataFrame, k: int = 8, seed: int = 7,
+                  num_features: int = NUM_FEATURES) -> tuple[PipelineModel, DataFrame]:
     """Clusters users by their normalised tag vectors; returns ``(user_id, segment)``."""
-    pipeline = Pipeline(stages=[_hashing(), Normalizer(inputCol="features", outputCol="norm"),
+    pipeline = Pipeline(stages=[_hashing(num_features), Normalizer(inputCol="features", outputCol="norm"),
                                 KMeans(featuresCol="norm", predictionCol="segment", k=k,
-                                       seed=seed, maxIter=30)])
+                                       seed=seed, maxIter=20)])
     checkpoint_root(docs.sparkSession)
     docs = docs.checkpoint()
     model = pipeline.fit(docs)
