@@ -67,7 +67,7 @@ def keyword_tag_entries(prefix: str = "", min_len: int = 3, max_len: int = 8) ->
 
 
 def _drop_stop_words(tagged: DataFrame, stop_words: DataFrame) -> DataFrame:
-    stop = broadcast_if_small(stop_words.select(F.col("word").alias("_stop")).distinct())
+    stop = broadcast_if_small(stop_words.select(F.col("word").alias("_stop")))
     return tagged.join(stop, F.col("word") == F.col("_stop"), "left_anti")
 
 

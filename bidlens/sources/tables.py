@@ -53,8 +53,9 @@ def read_app_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct stop words (whole values, compared exactly)."""
-    return spark.read.schema("word string").parquet(path).select("word").distinct()
+    """Stop words (whole values, compared exactly; repeats are harmless to the anti join
+    that applies them)."""
+    return spark.read.schema("word string").parquet(path).select("word")
 
 
 def read_geo_replies(spark: SparkSession, path: str) -> DataFrame:

@@ -137,14 +137,14 @@ def test_runs_on_tables(spark, sf001, name):
                                   "business_area_funnel", "business_area_tags",
                                   "profiles_with_area_tags"])
 def test_matches_sql(spark, sf001, name):
-    from bidlens.plans.reference_sql import load_sql
+    from bidlens.plans.statements import load_sql
     from tests.helpers import assert_same_rows, duckdb_rows
     got = getattr(P, name)(spark, sf001).collect()
     assert_same_rows(got, duckdb_rows(sf001, load_sql(name)))
 
 
 def test_refresh_matches_sql(spark, sf001):
-    from bidlens.plans.reference_sql import load_sql
+    from bidlens.plans.statements import load_sql
     from tests.helpers import assert_same_rows, duckdb_rows
     got = P.area_table_refresh(spark, sf001).collect()
     assert_same_rows(got, duckdb_rows(sf001, load_sql("area_table_refresh")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidlens.operators import graph as GR
 from bidlens.plans import graph as P
-from bidlens.plans.reference_sql import load_sql
+from bidlens.plans.statements import load_sql
 from tests.helpers import assert_same_rows, duckdb_rows
 from tests.test_reports import _log
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.schema import LOG_COLUMNS
 from bidlens.operators import ingest as IG
 from bidlens.plans import ingest as P
-from bidlens.plans.reference_sql import load_sql
+from bidlens.plans.statements import load_sql
 from tests.helpers import assert_same_rows, duckdb_rows
 
 
@@ -24,6 +24,7 @@ def _line(first="a", **fields):
 
 
 def _lines(spark, values):
+    """Raw log lines made up for the test (including deliberately broken ones)."""
     return spark.createDataFrame([(v,) for v in values], "value string")
 
 

@@ -6,7 +6,7 @@ from bidlens.operators import profiles as PR
 from bidlens.operators import tags as TG
 from bidlens.operators.lookups import app_dictionary_entries
 from bidlens.plans import profiles as P
-from bidlens.plans.reference_sql import load_sql
+from bidlens.plans.statements import load_sql
 from bidlens.sinks.profile_store import read_store, upsert_day
 from tests.helpers import assert_same_rows, duckdb_rows
 from tests.test_reports import _log

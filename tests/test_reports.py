@@ -6,7 +6,7 @@ from bidlens.functions.schema import LOG_SCHEMA
 from bidlens.operators import reports as R
 from bidlens.operators.lookups import app_dictionary_entries
 from bidlens.plans import reports as P
-from bidlens.plans.reference_sql import load_sql
+from bidlens.plans.statements import load_sql
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -103,3 +103,29 @@ def test_text_lines(spark, scratch):
     out2 = scratch + "/counts"
     P.region_count_job(spark, path, out2)
     assert sorted(r.value for r in spark.read.text(out2).collect()) == ["(P,C1,5)", "(P,C2,1)"]
+
+
+def test_dictionary_from_text_files_last_line_wins(spark, scratch):
+    from bidlens.sources.tables import read_app_dictionary_text
+    path = scratch + "/dict"
+    lines = ["x\tOld\tx\tx\ta1", "x\tNews\tx\tx\ta1", "", "# comment", "x\tShort\tx\tx",
+             "x\t\tx\tx\ta2"]
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(path)
+    entries = app_dictionary_entries(read_app_dictionary_text(spark, path))
+    got = sorted((r.appid, r.appname) for r in entries.collect())
+    assert got == [("a1", "News"), ("a2", "")]
+
+
+def test_query_log_sql(spark):
+    from bidlens.operators.reports import query_log
+    log = _log(spark, [dict(provincename="P", cityname="C"), dict(provincename="P", cityname="D")])
+    got = query_log(log, "SELECT provincename, count(*) AS n FROM data GROUP BY provincename")
+    assert [tuple(r) for r in got.collect()] == [("P", 2)]
+
+
+def test_per_row_funnel_contributions_sum_to_report(spark, sf001):
+    from bidlens.functions.funnel import with_funnel_metrics
+    log = P._log(spark, sf001)
+    per_row = with_funnel_metrics(log).groupBy("provincename", "cityname").agg(
+        *[F.sum(m).alias(m) for m in FUNNEL_METRICS])
+    assert_same_rows(per_row.collect(), R.region_funnel(log).collect())
