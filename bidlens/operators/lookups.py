@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.parsing import is_not_blank
 
-# Broadcast a lookup table only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
+# Broadcast a lookup table only when it has at most this many rows (lookup rows are
+# short: an id and a name, a word, or a cell and a few area names).
+BROADCAST_MAX_ROWS = 1_000_000
 
 OWN_NAME = "_own_appname"
 LOOKUP_ID = "_lookup_appid"

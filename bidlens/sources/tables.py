@@ -63,6 +63,15 @@ def read_geo_replies(spark: SparkSession, path: str) -> DataFrame:
         "reply_id bigint, lat string, long string, body string").parquet(path)
 
 
+def read_geo_reply_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Replies stored as JSON lines (one body per line), shaped like the reply table:
+    each line gets a unique ``reply_id``; the queried point is unknown (null)."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("reply_id"),
+        F.lit(None).cast("string").alias("lat"), F.lit(None).cast("string").alias("long"),
+        F.col("value").alias("body"))
+
+
 def read_area_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("geohash string, areas array<string>").parquet(path)
 

@@ -148,3 +148,12 @@ def test_refresh_matches_sql(spark, sf001):
     from tests.helpers import assert_same_rows, duckdb_rows
     got = P.area_table_refresh(spark, sf001).collect()
     assert_same_rows(got, duckdb_rows(sf001, load_sql("area_table_refresh")))
+
+
+def test_reply_json_lines_reader(spark, scratch):
+    from bidlens.sources.tables import read_geo_reply_lines
+    path = scratch + "/replies"
+    spark.createDataFrame([(b,) for b in BODIES], "value string").coalesce(1).write.text(path)
+    counts = {(x.kind, x.name): x.ct
+              for x in RP.poi_count_report(read_geo_reply_lines(spark, path)).collect()}
+    assert counts[("type", "food")] == 2 and counts[("area", "X")] == 1
