@@ -9,8 +9,10 @@ many rounds as the graph's diameter.
 
 Each round is a few grouped minimums and joins on vertex id (never a collected
 neighbour list), so a hub vertex is combined map-side and split by adaptive skew
-handling.  The edge set is checkpointed every round to cut lineage, and the loop stops
-when a round changes nothing or fails at the iteration cap.
+handling.  The edge set is checkpointed every round to cut lineage; the loop stops as
+soon as the edges form one star per component (no vertex is both a centre and a
+leaf, no leaf has two centres), which is exactly when a further round would change
+nothing, and fails at the iteration cap.
 """
 
 from __future__ import annotations
@@ -46,8 +48,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.count() == b.count() and a.join(b, ["hi", "lo"], "left_anti").isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every vertex is either a centre (only a ``lo``) or a leaf with exactly
+    one edge (a ``hi`` once): then each component is one star around its smallest id."""
+    shared_leaf = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    both = edges.select("lo").join(edges.select(F.col("hi").alias("lo")), "lo", "left_semi")
+    return shared_leaf.isEmpty() and both.isEmpty()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, src: str = "src",
@@ -57,13 +63,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, src: str = "src"
     the smallest id connected to it.  Ids may be any orderable type."""
     checkpoint_root(vertices.sparkSession)
     current = _canonical(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if _same(current, nxt):
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint()
+        rounds += 1
     labels = current.groupBy("hi").agg(F.min("lo").alias("component")) \
         .select(F.col("hi").alias("id"), "component")
     ids = vertices.select(F.col(id_col).alias("id")).unionByName(
