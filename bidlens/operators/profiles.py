@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def render_profiles(weights: DataFrame) -> DataFrame:
@@ -52,5 +53,17 @@ def merge_day(old_day: DataFrame, new_profiles: DataFrame) -> DataFrame:
     """One day's rows after an upsert: old rows of users without a new profile, plus the
     new profiles."""
     kept = old_day.select("user_id", "tags").join(
-        new_profiles.select("user_id").distinct(), "user_id", "left_anti")
+        new_profiles.select("user_id"), "user_id", "left_anti")
     return kept.unionByName(new_profiles.select("user_id", "tags"))
+
+
+def profile_day_changes(store: DataFrame) -> DataFrame:
+    """Per stored day: users stored for the first time, users whose profile differs from
+    their previous stored day, and users whose profile is unchanged.  A user's history
+    has one row per stored day, so the window per user stays small."""
+    previous = F.lag("tags").over(Window.partitionBy("user_id").orderBy("day"))
+    marked = store.select("day", F.col("tags"), previous.alias("prev"))
+    return marked.groupBy("day").agg(
+        F.count_if(F.col("prev").isNull()).alias("new_users"),
+        F.count_if(F.col("prev").isNotNull() & (F.col("prev") != F.col("tags"))).alias("changed_users"),
+        F.count_if(F.col("prev") == F.col("tags")).alias("unchanged_users"))

@@ -83,3 +83,7 @@ def latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.daily_active_users(_log(spark, tables_dir))
+
+
+def profile_day_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PR.profile_day_changes(read_profile_table(spark, table_path(tables_dir, "profile_store")))

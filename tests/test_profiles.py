@@ -131,3 +131,12 @@ def test_event_tags_with_area_cells(spark):
     weights = {r.tag: r.weight for r in TG.user_tag_weights(log, entries, stop,
                                                             area_cells=cells).collect()}
     assert weights["A"] == 1 and weights["B"] == 1
+
+
+def test_profile_day_changes(spark, sf001):
+    store = spark.createDataFrame([("a", "(x,1)", "1"), ("a", "(x,1)", "2"), ("a", "(x,2)", "3"),
+                                   ("b", "(y,1)", "2")], "user_id string, tags string, day string")
+    got = sorted(tuple(r) for r in PR.profile_day_changes(store).collect())
+    assert got == [("1", 1, 0, 0), ("2", 1, 0, 1), ("3", 0, 1, 0)]
+    rows = P.profile_day_changes(spark, sf001).collect()
+    assert_same_rows(rows, duckdb_rows(sf001, load_sql("profile_day_changes")))
