@@ -72,14 +72,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (needed by pandas-based steps).
 
-    Clusters normally install the package or pass it with ``--py-files``; when the
-    workers may not see it, a zip of the package is added to the session once.
+    Clusters normally install the package or pass it with ``--py-files``; set
+    ``spark.bidlens.shipPackage=false`` there.  Otherwise a zip of the package, built on
+    the driver, is added to the session once and Spark distributes it.
     """
     import os
     import shutil
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or spark.conf.get("spark.bidlens.shipPackage", "true") == "false":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="bidlens-pkg-")
