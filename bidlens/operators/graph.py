@@ -32,11 +32,13 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Emits at most one edge per input edge; repeats are removed by the small-star step
+    that always follows, which saves a shuffle here."""
     adj = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
     low = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     upper = adj.where(F.col("v") > F.col("u")).join(low, "u")
-    return upper.select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    return upper.select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
