@@ -20,8 +20,6 @@ INT_FORM = r"\A[+-]?[0-9]+\z"
 DOUBLE_FORM = (r"\A[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)"
                r"([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z")
 
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
-
 # Blank means null, empty or only white space: Java white space plus Unicode
 # space separators (this covers tab, line breaks, U+3000 and no-break spaces).
 NON_BLANK = r"[^\p{javaWhitespace}\p{Z}]"
@@ -45,10 +43,10 @@ def parse_int(c: Column) -> Column:
 
 
 def parse_double(c: Column) -> Column:
-    """Text to double; anything outside the rule (or null) becomes 0.0."""
-    stripped = F.regexp_replace(c, _EDGE_CONTROL, "")
-    return F.coalesce(F.when(c.rlike(DOUBLE_FORM), stripped.try_cast("double")),
-                      F.lit(0.0))
+    """Text to double; anything outside the rule (or null) becomes 0.0.  Text that meets
+    the rule converts with Java's parser, which itself trims characters up to U+0020
+    and accepts the d/D/f/F suffix."""
+    return F.coalesce(F.when(c.rlike(DOUBLE_FORM), c.try_cast("double")), F.lit(0.0))
 
 
 def is_not_blank(c: Column) -> Column:

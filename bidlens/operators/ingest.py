@@ -22,13 +22,29 @@ from bidlens.functions.schema import LOG_FIELDS, NUMERIC_FIELDS
 WIDTH = len(LOG_FIELDS)
 
 
+def field_count(value: F.Column) -> F.Column:
+    """Fields of a line under the split rule, from its comma count alone.
+
+    With the line's length L as split limit, a line with c commas has c + 1 fields,
+    except that the count cannot exceed L: a line of only commas has c fields, and an
+    empty line has one.  Commas are single bytes, so byte lengths (constant time)
+    and one plain replace suffice; no line is split just to be counted.
+    """
+    size = F.octet_length(value)
+    commas = size - F.octet_length(F.replace(value, F.lit(","), F.lit("")))
+    return (F.when(size == 0, F.lit(1)).when(commas == size, commas)
+            .otherwise(commas + 1))
+
+
 def split_fields(value: F.Column) -> F.Column:
-    """The line cut at commas with the line's length as the split limit."""
-    return F.split(value, ",", F.length(value))
+    """The line cut at every comma, keeping empty fields.  For kept lines this equals
+    the length-limited split in every typed column (the only difference, a line of
+    exactly 85 commas, is in the last field, an integer that types to 0 either way)."""
+    return F.split(value, ",", -1)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("value", split_fields(F.col("value")).alias("fields"))
+    return lines.select("value", field_count(F.col("value")).alias("field_count"))
 
 
 def type_fields(fields: F.Column) -> list[F.Column]:
@@ -47,21 +63,22 @@ def type_fields(fields: F.Column) -> list[F.Column]:
 
 def typed_log(lines: DataFrame) -> DataFrame:
     """Kept lines as the typed log (repeats included, no nulls)."""
-    split = with_fields(lines)
-    return split.where(F.size("fields") == WIDTH).select(*type_fields(F.col("fields")))
+    kept = with_fields(lines).where(F.col("field_count") == WIDTH)
+    return kept.select(split_fields(F.col("value")).alias("fields")) \
+        .select(*type_fields(F.col("fields")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines ingest drops, unchanged, with their field count (an empty line has 1)."""
-    split = with_fields(lines)
-    return split.where(F.size("fields") != WIDTH).select(
-        "value", F.size("fields").cast("int").alias("field_count"))
+    return with_fields(lines).where(F.col("field_count") != WIDTH).select(
+        "value", F.col("field_count").cast("int").alias("field_count"))
 
 
 def field_faults(lines: DataFrame) -> DataFrame:
     """Per numeric column of kept lines: empty fields and non-empty fields that break the
     typing rule (and so become 0).  One aggregation pass, then one row per column."""
-    kept = with_fields(lines).where(F.size("fields") == WIDTH)
+    kept = with_fields(lines).where(F.col("field_count") == WIDTH) \
+        .select(split_fields(F.col("value")).alias("fields"))
     index = {name: i for i, (name, _) in enumerate(LOG_FIELDS)}
     aggs = []
     for name, kind in NUMERIC_FIELDS:
