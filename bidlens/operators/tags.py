@@ -50,7 +50,7 @@ def _entry(tag: Column, word: Column | None = None, lookup: Column | None = None
 
 
 def slot_tag_entries() -> list[Column]:
-    return [_entry(F.format_string("LC%02d", F.coalesce(F.col("adspacetype"), F.lit(0)))),
+    return [_entry(slot_code(F.col("adspacetype"))),
             _entry(F.concat(F.lit("LN"), F.coalesce(F.col("adspacetypename"), F.lit(""))))]
 
 
@@ -71,6 +71,51 @@ def _drop_stop_words(tagged: DataFrame, stop_words: DataFrame) -> DataFrame:
     return tagged.join(stop, F.col("word") == F.col("_stop"), "left_anti")
 
 
+def slot_code(c: Column) -> Column:
+    """``LC`` + the slot type with at least two digits (Java's ``%02d``: 3 gives LC03,
+    123 gives LC123, -1 gives LC-1)."""
+    v = F.coalesce(c, F.lit(0))
+    digits = F.when((v >= 0) & (v < 10), F.concat(F.lit("0"), v.cast("string"))) \
+        .otherwise(v.cast("string"))
+    return F.concat(F.lit("LC"), digits)
+
+
+_FIXED = 6
+_APP_POS = 2
+
+
+def _tag_strings(app: Column, areas: Column | None) -> Column:
+    """All tag texts of an event as one string array: six fixed tags (two slot tags,
+    the app, three device codes), then the cell's areas, then the keyword pieces.
+    Exploding it with positions tells each tag's kind without building structs or
+    evaluating lambdas per element."""
+    fixed = [slot_code(F.col("adspacetype")),
+             F.concat(F.lit("LN"), F.coalesce(F.col("adspacetypename"), F.lit(""))),
+             app, os_code(), network_code(), carrier_code()]
+    parts = [F.array(*[x.cast("string") for x in fixed])]
+    if areas is not None:
+        parts.append(F.coalesce(areas, F.array().cast("array<string>")))
+    parts.append(F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1))
+    return F.concat(*parts)
+
+
+def _exploded_tags(df: DataFrame, keys: list[str], app: Column, areas: Column | None = None,
+                   extra: tuple[str, ...] = (), keyword_prefix: str = "",
+                   min_len: int = 3, max_len: int = 8) -> DataFrame:
+    """``keys + extra + [tag, word, pos]`` per tag; keywords outside the length bounds
+    are dropped, and keywords carry their raw ``word`` for the stop-word check."""
+    no_areas = F.array().cast("array<string>")
+    n_areas = F.size(F.coalesce(areas, no_areas)) if areas is not None else F.lit(0)
+    exploded = df.select(*keys, *extra, n_areas.alias("_n_areas"),
+                         F.posexplode(_tag_strings(app, areas)).alias("pos", "_t"))
+    is_keyword = F.col("pos") >= F.lit(_FIXED) + F.col("_n_areas")
+    kept = exploded.where(~is_keyword | F.length("_t").between(min_len, max_len))
+    tag = F.when(is_keyword, F.concat(F.lit(keyword_prefix), F.col("_t"))) \
+        .otherwise(F.col("_t"))
+    return kept.select(*keys, *extra, tag.alias("tag"),
+                       F.when(is_keyword, F.col("_t")).alias("word"), "pos")
+
+
 def event_tags(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
                keyword_prefix: str = "", area_cells: DataFrame | None = None) -> DataFrame:
     """Unmerged tags ``(sessionid, user_id, tag, weight)`` of every event with a user id.
@@ -80,18 +125,17 @@ def event_tags(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
     """
     events = identified_events(log).where(F.col("user_id").isNotNull())
     named = resolve_app_name(events, entries, "_app")
-    fixed = F.array(*slot_tag_entries(), _entry(F.col("_app")), *device_tag_entries())
-    extra = keyword_tag_entries(keyword_prefix)
+    areas = None
     if area_cells is not None:
         cells = broadcast_if_small(area_cells.select(F.col("geohash").alias("_cell"),
                                                      F.col("areas").alias("_areas")))
         named = named.withColumn("_g", geohash6_text(F.col("lat"), F.col("long"))) \
             .join(cells, F.col("_g") == F.col("_cell"), "left")
-        extra = F.concat(extra, F.transform(
-            F.coalesce(F.col("_areas"), F.array().cast("array<string>")), lambda a: _entry(a)))
-    tagged = named.select("sessionid", "user_id", F.inline(
-        F.concat(fixed, extra).cast(_RAW_ARRAY)))
-    return _drop_stop_words(tagged, stop_words).select("sessionid", "user_id", "tag", "weight")
+        areas = F.col("_areas")
+    tagged = _exploded_tags(named, ["sessionid", "user_id"], F.col("_app"), areas,
+                            keyword_prefix=keyword_prefix)
+    return _drop_stop_words(tagged, stop_words).select(
+        "sessionid", "user_id", "tag", F.lit(1).cast("bigint").alias("weight"))
 
 
 def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
@@ -105,12 +149,13 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
     """
     events = identified_events(log).where(F.col("user_id").isNotNull())
     own = F.when(is_not_blank(F.col("appname")), F.col("appname"))
-    app = _entry(F.coalesce(own, F.col("appid")), None, own.isNull() & F.col("appid").isNotNull())
-    fixed = F.array(*slot_tag_entries(), app, *device_tag_entries())
-    tagged = events.select("user_id", F.inline(
-        F.concat(fixed, keyword_tag_entries(keyword_prefix)).cast(_RAW_ARRAY)))
+    events = events.withColumn("_needs_lookup", own.isNull() & F.col("appid").isNotNull())
+    tagged = _exploded_tags(events, ["user_id"], F.coalesce(own, F.col("appid")),
+                            extra=("_needs_lookup",), keyword_prefix=keyword_prefix)
     kept = _drop_stop_words(tagged, stop_words)
-    partial = kept.groupBy("user_id", "tag", "lookup").agg(F.sum("weight").alias("weight"))
+    lookup = (F.col("pos") == _APP_POS) & F.col("_needs_lookup")
+    partial = kept.groupBy("user_id", "tag", lookup.alias("lookup")).agg(
+        F.count(F.lit(1)).alias("weight"))
     d = entries.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
     joined = partial.join(d, F.col("lookup") & (F.col("tag") == F.col("_dict_appid")), "left")
     merged = joined.select(
@@ -124,9 +169,11 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
 def keyword_counts(log: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Occurrences of each kept keyword over events with a user id."""
     events = identified_events(log).where(F.col("user_id").isNotNull())
-    tagged = events.select(F.inline(keyword_tag_entries().cast(_RAW_ARRAY)))
-    kept = _drop_stop_words(tagged, stop_words)
-    return kept.groupBy(F.col("tag").alias("keyword")).agg(
+    words = events.select(F.explode(
+        F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1)).alias("word")) \
+        .where(F.length("word").between(3, 8))
+    kept = _drop_stop_words(words, stop_words)
+    return kept.groupBy(F.col("word").alias("keyword")).agg(
         F.count(F.lit(1)).alias("occurrences"))
 
 
