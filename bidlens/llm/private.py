@@ -27,8 +27,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# What a text must hold for a pattern to be tried at all.
-HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
+# What a text must hold for a pattern to be tried at all (cheap to look for).
+HINTS = {"ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9][\x20-]?){14}", "phone": r"\+[0-9]"}
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"[\p{L}\p{N}]+"
 
@@ -88,8 +88,7 @@ def personal_spans(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     found = []
     for rank, (kind, pattern) in enumerate(PATTERNS.items()):
-        hint = HINTS[kind]
-        likely = F.contains(text, F.lit(hint)) if hint else text.rlike(r"(?:[0-9][\x20-]?){14}")
+        likely = F.contains(text, F.lit("@")) if kind == "email" else text.rlike(HINTS[kind])
         spans = F.filter(_located(text, F.lit(pattern), kind, rank),
                          lambda s: _valid(s, kind))
         found.append(F.when(likely, spans).otherwise(F.array().cast(SPAN)))
@@ -113,10 +112,9 @@ def disclosing_terms(docs: DataFrame, reach: int = REACH, min_contexts: int = MI
     A term counts as seen with an entity when it stands within ``reach`` characters of a
     mention.  Equal surroundings count once, so copies of a text prove nothing, and fewer than
     ``min_contexts`` different ones are no evidence.  The term must carry ``disclosure`` of the
-    entity's information content, given how many of all texts hold the term.
+    entity's information content, given how common the term is in all texts.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    mentions = docs.select(text.alias("text"), personal_spans(F.col("text")).alias("spans")) \
+    mentions = docs.select("text", personal_spans(F.col("text")).alias("spans")) \
         .where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
     before = F.substring(F.col("text"), F.greatest(F.lit(1), F.col("span.start") + 1 - reach),
                          F.least(F.lit(reach), F.col("span.start")))
@@ -135,12 +133,16 @@ def disclosing_terms(docs: DataFrame, reach: int = REACH, min_contexts: int = MI
         .where(F.col("both") >= min_contexts).checkpoint()
     if together.isEmpty():
         return together.select("entity", "term")
-    total = docs.count()
-    spread = docs.select(F.explode(_terms(text)).alias("term")) \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    share = F.lit(float(total))
-    information = F.log2(share / F.least(F.col("contexts"), share))
-    mutual = F.log2(share * F.col("both") / (F.greatest("texts", "both") * F.col("contexts")))
+    # The corpus seen as windows as long as a context: how often would a term fall into one?
+    words = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word") \
+        .agg(F.count(F.lit(1)).alias("times"))
+    spread = words.select("times", F.explode(F.regexp_extract_all(
+        F.lower("word"), F.lit(TERM), F.lit(0))).alias("term")) \
+        .groupBy("term").agg(F.sum("times").alias("times"))
+    length = docs.agg(F.sum(F.length("text"))).first()[0]
+    windows = F.lit(max(1.0, length / (2 * reach)))
+    information = F.log2(windows / F.col("contexts"))
+    mutual = F.log2(windows * F.col("both") / (F.greatest("times", "both") * F.col("contexts")))
     return together.join(spread, "term") \
         .where((information > 0) & (mutual >= disclosure * information)).select("entity", "term")
 

@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import language, neardup, private, sharding, toxicity
+from bidlens.llm import bpe, language, neardup, private, sharding, toxicity
 from bidlens.llm.text import fold_of
 from bidlens.sources.tables import table_path
 
@@ -62,3 +64,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(rows, "doc_id", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
         F.col("slot").cast("bigint").alias("slot"), "grown_shard")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    return bpe.encode_documents(docs, path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -135,3 +135,34 @@ def added(docs: DataFrame, columns: str) -> T.StructType:
 def fold_of(key: Column, folds: int) -> Column:
     """A stable fold number from a key's text: crc32 modulo ``folds`` (null keys: fold 0)."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
+
+
+_BASE = 0x9E3779B97F4A7C15
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``values`` that depends on its contents alone.
+
+    Running sums of the values, each mixed and weighted by a power of an odd base, give every
+    span's polynomial hash with two look-ups and a multiplication.
+    """
+    size = len(values)
+    mixed = (values.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(32)
+    up, down = _powers(size + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * up[:size], dtype=np.uint64)])
+    out = (sums[stops] - sums[starts]) * down[starts]
+    out = (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return out ^ (out >> np.uint64(32))
+
+
+_POWERS: list[np.ndarray] = []
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    if not _POWERS or len(_POWERS[0]) < size:
+        room = max(size, 1 << 16)
+        factors = [_BASE, pow(_BASE, -1, 1 << 64)]
+        _POWERS[:] = [np.multiply.accumulate(np.concatenate(
+            [np.ones(1, np.uint64), np.full(room, f, np.uint64)])) for f in factors]
+    return _POWERS[0], _POWERS[1]
