@@ -23,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.llm.samples import most_frequent
 from bidlens.llm.shared import SharedArrays
 from bidlens.llm.text import added, blocks, code_points, ragged_take, span_hashes, utf8
-from bidlens.session import ship_package
+from bidlens.session import checkpoint_root, ship_package
 
 LEXICON_WORDS = 1 << 17
 LONGEST = 32
@@ -279,7 +280,7 @@ def _binary(data: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``size`` most frequent words of all texts (ties by word), in byte order."""
+    """The most frequent words of all texts, at most ``size`` of them, in byte order."""
     ship_package(docs.sparkSession)
 
     def count(batches):
@@ -295,9 +296,9 @@ def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[bytes]:
                  pa.array(times[short].astype(np.int64))], ["word", "times"])
 
     counted = docs.select("text").mapInArrow(count, "word binary, times bigint") \
-        .groupBy("word").agg(F.sum("times").alias("times"))
-    top = counted.orderBy(F.desc("times"), "word").limit(size).select("word").collect()
-    return sorted(bytes(r["word"]) for r in top)
+        .groupBy("word").agg(F.sum("times").alias("times")).where(F.col("times") > 1)
+    checkpoint_root(docs.sparkSession)
+    return sorted(bytes(r["word"]) for r in most_frequent(counted.checkpoint(), size).collect())
 
 
 class Codec:

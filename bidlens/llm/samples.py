@@ -69,3 +69,17 @@ class SparseRows:
 
     def __len__(self) -> int:
         return len(self.labels)
+
+
+def most_frequent(counted: DataFrame, size: int) -> DataFrame:
+    """The rows of ``counted`` with the highest ``times``: at most ``size`` of them, ties at the
+    limit left out.  Only the histogram of counts reaches the driver."""
+    levels = counted.groupBy("times").agg(F.count(F.lit(1)).alias("rows")) \
+        .orderBy(F.desc("times")).limit(size).collect()
+    total, least = 0, None
+    for level in levels:
+        total += level["rows"]
+        if total > size:
+            break
+        least = level["times"]
+    return counted.where(F.col("times") >= least) if least is not None else counted.limit(0)

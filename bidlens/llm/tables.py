@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import bpe, language, neardup, private, sharding, toxicity
+from bidlens.llm import (bpe, language, modelling, neardup, neighbours, private, sharding,
+                         toxicity)
 from bidlens.llm.text import fold_of
 from bidlens.sources.tables import table_path
 
@@ -73,3 +74,16 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary_path: str |
     return bpe.encode_documents(docs, path).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh is held out from the counts."""
+    held_out = fold_of(F.col("doc_id"), 7) == 2
+    docs = _documents(spark, tables_dir).select("doc_id", held_out.alias("held_out"), "text")
+    return modelling.score_texts(docs, ~F.col("held_out"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
