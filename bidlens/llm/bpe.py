@@ -16,6 +16,7 @@ import json
 import re
 import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,7 @@ NEW_NUMBERS = [
     (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 
 
+@cache
 def character_classes() -> np.ndarray:
     """The splitting class of every code point."""
     kinds = {"L": LETTER, "N": NUMBER}

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import (bpe, language, modelling, neardup, neighbours, private, sharding,
+from bidlens.llm import (bpe, decontaminate, language, modelling, neardup, neighbours, private, sharding,
                          toxicity)
 from bidlens.llm.text import fold_of
 from bidlens.sources.tables import table_path
@@ -87,3 +87,9 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the stretch that holds it."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return decontaminate.find_items(_documents(spark, tables_dir), items)
