@@ -72,7 +72,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE, width: int = 16, ep
             embed[idx] -= (rate * 20) * share[:, None] * back
     table = embed @ out
     logits = np.array([rows.shares[s:e] @ table[rows.buckets[s:e]] + bias for s, e in
-                       zip(rows.starts[held], rows.starts[held + 1])]).reshape(len(held), -1)
+                       zip(rows.starts[held], rows.starts[held + 1])]).reshape(len(held), len(languages))
     temperature, threshold = _calibrate(logits, y[held], lost)
     return LanguageModel(languages, table.astype(np.float32), bias, temperature, threshold)
 
@@ -91,8 +91,8 @@ def _calibrate(logits: np.ndarray, y: np.ndarray, lost: float) -> tuple[float, f
     temperature = float(grid[int(np.argmin(losses))])
     probs = _softmax(logits / temperature)
     right = probs.max(axis=1)[probs.argmax(axis=1) == y]
-    chance = 1 / logits.shape[1]
-    return temperature, float(min(np.quantile(right, lost), (1 + chance) / 2)) if len(right) else 0.0
+    # A text that one language claims more of than all others together is never rejected.
+    return temperature, float(min(np.quantile(right, lost), 0.5)) if len(right) else 0.0
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

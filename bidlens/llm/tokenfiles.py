@@ -48,7 +48,7 @@ def document_lengths(blocks: DataFrame, separator: int, width: int = 2) -> DataF
     scanned = blocks.select("file", F.col("block").cast("bigint").alias("block"), "tokens").mapInArrow(
         _scan(separator, width), f"file {kind}, block bigint, size bigint, separators array<bigint>").checkpoint()
     # The prefix scan has two levels, so that no task goes through all blocks of a large file.
-    sizes = scanned.select("file", "block", "size", F.element_at("separators", -1).alias("last"),
+    sizes = scanned.select("file", "block", "size", F.try_element_at("separators", F.lit(-1)).alias("last"),
                            F.floor(F.col("block") / GROUP_BLOCKS).alias("group"))
     earlier = Window.partitionBy("file").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy("file", "group").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
