@@ -104,7 +104,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 def context_tree(cells: np.ndarray) -> np.ndarray:
     """log10 of every byte's probability after every context, from the counts of all cells."""
     counts = cells.reshape(-1, 256).astype(np.float64)
-    table = np.zeros((CLASSES ** DEPTH, 256))
+    table = np.zeros((CLASSES ** DEPTH, 256), np.float32)
     for bit in range(8):
         ones = [counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3)]
         for depth in range(DEPTH - 1, -1, -1):
@@ -123,14 +123,16 @@ def context_tree(cells: np.ndarray) -> np.ndarray:
             mixed = np.logaddexp(own, split) - np.log(2)
             shares[depth] = np.exp(own - np.log(2) - mixed)[..., None]
             below = mixed
-        estimate = [(n + 0.5) / (n.sum(axis=-1, keepdims=True) + 1) for n in ones]
-        chance = estimate[DEPTH]
+        chance = (ones[DEPTH] + 0.5) / (ones[DEPTH].sum(axis=-1, keepdims=True) + 1)
         for depth in range(DEPTH - 1, -1, -1):
-            repeat = (CLASSES ** (DEPTH - depth), 1, 1)
-            share = np.tile(shares[depth], repeat)
-            chance = share * np.tile(estimate[depth], repeat) + (1 - share) * chance
-        table += np.repeat(np.log10(chance).reshape(len(counts), -1), 256 >> (bit + 1), axis=1)
-    return table.astype(np.float32).ravel()
+            n = ones[depth]
+            estimate = (n + 0.5) / (n.sum(axis=-1, keepdims=True) + 1)
+            deeper = chance.reshape(-1, *n.shape)  # one layer for each longer context
+            deeper *= 1 - shares[depth]
+            deeper += shares[depth] * estimate
+        parts = table.reshape(len(counts), 2 << bit, -1)
+        parts += np.log10(chance).reshape(len(counts), -1, 1)
+    return table.ravel()
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:

@@ -189,13 +189,13 @@ def test_benchmark_items_are_found_when_changed(spark, odd, empty):
 
 
 def test_personal_data_spans(spark, empty):
-    text = "😀 a.b@c.de_x@y.z.org 1.2.3.4.5.6.7.8 300.1.1.1 4539 1488 0343 6467, +1 (555) 010-9999 or 12345678901234"
+    text = "😀 a.b@c.de_x@y.z.org 1.2.3.4.5.6.7.8 300.1.1.1 or 4111 1111 1111 1111, +1 (555) 010-9999 or 12345678901234"
     rows = ODD + [(20, text), (21, "9" * 50000 + "a@b"), (22, "a" * 50000)]
     got = {r.doc_id: r for r in private.find_personal_data(
         spark.createDataFrame(rows, DOCS).withColumn("spans", F.lit("old"))).collect()}
     assert [(s.kind, s.value) for s in got[20].base_spans] == [
         ("email", "a.b@c.de"), ("email", "_x@y.z.org"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"),
-        ("card", "4539 1488 0343 6467"), ("phone", "+1 (555) 010-9999")]
+        ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
     assert all(text[s.start:s.end] == s.value for s in got[20].base_spans)
     assert not got[1].spans and not got[21].spans and not got[22].spans
     assert private.find_personal_data(empty).count() == 0
