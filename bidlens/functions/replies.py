@@ -15,10 +15,18 @@ from bidlens.functions.parsing import INT_FORM
 
 
 def parse_body(body: Column) -> Column:
-    """VARIANT of a body that is exactly one JSON object, else null."""
+    """VARIANT of a body that is exactly one JSON object, else null.
+
+    The parser stops at the end of the first value, so text after it would pass unnoticed.
+    Such text cannot also fit inside both an array and an object, where the body must be the
+    only element and a member.
+    """
     trimmed = F.regexp_replace(body, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
     is_object_text = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(is_object_text, F.try_parse_json(body))
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), trimmed, F.lit("}")))
+    return F.when(is_object_text & (F.size(listed) == 1) & member.isNotNull(),
+                  F.try_parse_json(body))
 
 
 def status(reply: Column) -> Column:

@@ -23,11 +23,6 @@ from bidlens.operators.lookups import broadcast_if_small
 from bidlens.operators.replies import parsed_replies
 
 
-def with_geo_cell(df: DataFrame, lat: str = "lat", lon: str = "long",
-                  out: str = "geohash") -> DataFrame:
-    return df.withColumn(out, geohash6_text(F.col(lat), F.col(lon)))
-
-
 def event_geo_cells(log: DataFrame) -> DataFrame:
     return log.select("sessionid", geohash6_text(F.col("lat"), F.col("long")).alias("geohash"))
 

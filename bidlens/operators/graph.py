@@ -8,9 +8,10 @@ component's smallest id, in O(log^2 n) rounds; plain label propagation would nee
 many rounds as the graph's diameter.
 
 Each round is a few grouped minimums and joins on vertex id (never a collected
-neighbour list), so a hub vertex is combined map-side and split by adaptive skew
-handling.  The edge set is checkpointed every round to cut lineage; the loop stops as
-soon as the edges form one star per component (no vertex is both a centre and a
+neighbour list).  Minimums are stored before they are joined: both sides of a join then
+come straight from a shuffle, which is what adaptive execution needs to split a hub
+vertex.  Stored tables also cut lineage, and each round's are removed once the next edge
+set is written.  The loop stops as soon as the edges form one star per component (no vertex is both a centre and a
 leaf, no leaf has two centres), which is exactly when a further round would change
 nothing, and fails at the iteration cap.
 """
@@ -20,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.session import checkpoint_root
+from bidlens.session import new_work_dir
+from bidlens.sinks.files import remove_own
 
 MAX_ROUNDS = 60
 
@@ -31,18 +33,40 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
         F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+class _Stored:
+    """Tables of one run under the shared checkpoint folder."""
+
+    def __init__(self, edges: DataFrame) -> None:
+        self.spark = edges.sparkSession
+        self.root = new_work_dir(self.spark, "components")
+        self.paths: list[str] = []
+        self.written = 0
+
+    def store(self, table: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self.written}"
+        self.written += 1
+        table.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+    def keep_last(self) -> None:
+        for path in self.paths[:-1]:
+            remove_own(self.spark, path)
+        del self.paths[:-1]
+
+
+def _large_star(edges: DataFrame, stored: _Stored) -> DataFrame:
     """Emits at most one edge per input edge; repeats are removed by the small-star step
     that always follows, which saves a shuffle here."""
     adj = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
-    low = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = stored.store(adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     upper = adj.where(F.col("v") > F.col("u")).join(low, "u")
     return upper.select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+def _small_star(edges: DataFrame, stored: _Stored) -> DataFrame:
+    low = stored.store(edges.groupBy("hi").agg(F.min("lo").alias("m")))
     joined = edges.join(low, "hi")
     leaves = joined.where(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo"))
@@ -63,13 +87,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, src: str = "src"
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(id, component)`` for every vertex id and every edge endpoint, the component being
     the smallest id connected to it.  Ids may be any orderable type."""
-    checkpoint_root(vertices.sparkSession)
-    current = _canonical(edges, src, dst).checkpoint()
+    stored = _Stored(edges)
+    current = stored.store(_canonical(edges, src, dst))
     rounds = 0
     while not _is_star_forest(current):
         if rounds == max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        current = _small_star(_large_star(current)).checkpoint()
+        current = stored.store(_small_star(stored.store(_large_star(current, stored)), stored))
+        stored.keep_last()
         rounds += 1
     labels = current.groupBy("hi").agg(F.min("lo").alias("component")) \
         .select(F.col("hi").alias("id"), "component")

@@ -8,7 +8,7 @@ hot device's rows map-side, then by group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.identity import all_user_ids, is_identified, user_id
@@ -39,6 +39,16 @@ def users_per_region(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("events"))
 
 
+def _digits_of_time(time: Column) -> Column:
+    """A well-formed time as one number in the same order, which hash aggregation can hold."""
+    return F.translate(time, "- :", "").cast("bigint")
+
+
+def _time_of_digits(digits: Column) -> Column:
+    return F.regexp_replace(F.lpad(digits.cast("string"), 14, "0"), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$",
+                            "$1-$2-$3 $4:$5:$6")
+
+
 def user_activity_summary(log: DataFrame, entries: DataFrame) -> DataFrame:
     """Per user: events, first and last well-formed request time, distinct app names.
 
@@ -46,13 +56,14 @@ def user_activity_summary(log: DataFrame, entries: DataFrame) -> DataFrame:
     """
     events = identified_events(log).where(F.col("user_id").isNotNull())
     keyed = app_lookup_keys(events.select("user_id", "appid", "appname",
-                                          exact_time(F.col("requestdate")).alias("t")))
+                                          _digits_of_time(exact_time(F.col("requestdate"))).alias("t")))
     per_app = keyed.groupBy("user_id", OWN_NAME, LOOKUP_ID).agg(
         F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last"))
     named = attach_app_name(per_app, entries, "app")
     return named.groupBy("user_id").agg(
         F.sum("n").cast("bigint").alias("events"),
-        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        _time_of_digits(F.min("first")).alias("first_seen"),
+        _time_of_digits(F.max("last")).alias("last_seen"),
         F.count_distinct("app").alias("apps"))
 
 

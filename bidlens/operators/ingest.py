@@ -37,10 +37,10 @@ def field_count(value: F.Column) -> F.Column:
 
 
 def split_fields(value: F.Column) -> F.Column:
-    """The line cut at every comma, keeping empty fields.  For kept lines this equals
-    the length-limited split in every typed column (the only difference, a line of
-    exactly 85 commas, is in the last field, an integer that types to 0 either way)."""
-    return F.split(value, ",", -1)
+    """A kept line cut at its commas, empty fields included.  The last field keeps the rest,
+    which shows in a line of exactly 85 commas: its length limits it to 85 fields, and the
+    last one is a comma."""
+    return F.split(value, ",", WIDTH)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ otherwise ``appid`` itself.
 Two ways to attach dictionary names are offered:
 
 - ``resolve_app_name`` joins every row (needed when rows stay rows, such as tags).
-  The dictionary is broadcast only after counting it below a bound; past the bound
-  the join shuffles and adaptive execution splits the hot app id.
+  The dictionary is broadcast only after its size is measured; past the bound it is
+  materialised, so that both sides of the join come straight from a shuffle and adaptive
+  execution can split the hot app id.
 - ``app_lookup_keys`` + ``attach_app_name`` for reports: aggregate the log first by
   ``(own name, app id when the name is blank)``, then join that small aggregate to
   the dictionary.  The join then sees one row per key instead of one per event, so
@@ -22,19 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.parsing import is_not_blank
+from bidlens.session import checkpoint_root
 
-# Broadcast a lookup table only when it has at most this many rows (lookup rows are
-# short: an id and a name, a word, or a cell and a few area names).
+# Broadcast a lookup table only when it has at most this many rows and bytes of content.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 OWN_NAME = "_own_appname"
 LOOKUP_ID = "_lookup_appid"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when the table is proven small (one count); else leave the join
-    to the shuffle planner and adaptive skew handling."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """A broadcast hint for a table measured as small; a larger one is materialised, without
+    which adaptive execution could not split a hot key of the join."""
+    content = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(content), F.lit(0))).first()
+    if rows <= max_rows and size <= BROADCAST_MAX_BYTES:
+        return F.broadcast(df)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def app_dictionary_entries(lines: DataFrame) -> DataFrame:
@@ -79,13 +86,14 @@ def app_lookup_keys(log: DataFrame) -> DataFrame:
 def attach_app_name(keyed: DataFrame, entries: DataFrame, out: str = "appname") -> DataFrame:
     """Resolve names on a table that carries ``app_lookup_keys`` columns.
 
-    One left join on the lookup id: rows with an own name have a null lookup id and
-    match nothing.  (Splitting the rows into two filtered branches would make Catalyst
+    One left join: rows with an own name match nothing and are spread by that name, since
+    a shared null key would send them all to one task.  (Splitting the rows into two filtered branches would make Catalyst
     push each filter below the upstream aggregate and scan the log twice.)
     """
     d = entries.select(F.col("appid").alias("_dict_appid"),
                        F.col("appname").alias("_dict_appname"))
-    joined = keyed.join(d, F.col(LOOKUP_ID) == F.col("_dict_appid"), "left")
+    key = F.coalesce(F.col(LOOKUP_ID), F.col(OWN_NAME))
+    joined = keyed.join(d, F.col(LOOKUP_ID).isNotNull() & (key == F.col("_dict_appid")), "left")
     name = F.when(F.col(LOOKUP_ID).isNull(), F.col(OWN_NAME)) \
         .otherwise(F.coalesce(F.col("_dict_appname"), F.col(LOOKUP_ID)))
     return joined.withColumn(out, name).drop(OWN_NAME, LOOKUP_ID, "_dict_appid", "_dict_appname")

@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 from bidlens.session import checkpoint_root
 
 # Hashed feature space; k-means centres are dense, so its cost grows with this size.
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 18
+
+# Training ends when it has converged; reaching this many iterations first is an error.
+MAX_ITERATIONS = 1000
 
 
 def tag_documents(weights: DataFrame) -> DataFrame:
@@ -50,6 +53,11 @@ def _hashing(num_features: int = NUM_FEATURES) -> HashingTF:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features)
 
 
+def _converged(iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"training did not converge in {MAX_ITERATIONS} iterations")
+
+
 def train_click_model(docs: DataFrame, outcomes: DataFrame, holdout: float = 0.2,
                       seed: int = 7, reg: float = 0.01,
                       num_features: int = NUM_FEATURES) -> tuple[PipelineModel, DataFrame, float]:
@@ -69,8 +77,9 @@ def train_click_model(docs: DataFrame, outcomes: DataFrame, holdout: float = 0.2
                        .cast("double").alias("w"))
     samples = pos.unionByName(neg).where(F.col("w") > 0)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
-                            regParam=reg, maxIter=30, tol=1e-5)
+                            regParam=reg, maxIter=MAX_ITERATIONS, tol=1e-5)
     model = Pipeline(stages=[_hashing(num_features), lr]).fit(samples.where(~F.col("held_out")))
+    _converged(model.stages[-1].summary.totalIterations)
     test = model.transform(samples.where(F.col("held_out")))
     auc = BinaryClassificationEvaluator(labelCol="label", weightCol="w",
                                         rawPredictionCol="rawPrediction").evaluate(test)
@@ -85,8 +94,9 @@ def user_segments(docs: DataFrame, k: int = 8, seed: int = 7,
     """Clusters users by their normalised tag vectors; returns ``(user_id, segment)``."""
     pipeline = Pipeline(stages=[_hashing(num_features), Normalizer(inputCol="features", outputCol="norm"),
                                 KMeans(featuresCol="norm", predictionCol="segment", k=k,
-                                       seed=seed, maxIter=20)])
+                                       seed=seed, maxIter=MAX_ITERATIONS)])
     checkpoint_root(docs.sparkSession)
     docs = docs.checkpoint()
     model = pipeline.fit(docs)
+    _converged(model.stages[-1].summary.numIter)
     return model, model.transform(docs).select("user_id", F.col("segment").cast("int"))

@@ -29,7 +29,6 @@ from bidlens.operators.identity import identified_events
 from bidlens.operators.lookups import broadcast_if_small, resolve_app_name
 
 TAG_ARRAY = "array<struct<tag:string,weight:bigint>>"
-_RAW_ARRAY = "array<struct<tag:string,weight:bigint,word:string,lookup:boolean>>"
 
 
 def apply_tag_rules(df: DataFrame, rules: list[Column], keys: list[str]) -> DataFrame:
@@ -43,29 +42,6 @@ def merge_tag_weights(tags: DataFrame, key: str = "user_id") -> DataFrame:
     return tags.groupBy(key, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
-def _entry(tag: Column, word: Column | None = None, lookup: Column | None = None) -> Column:
-    return F.struct(tag.cast("string").alias("tag"), F.lit(1).cast("bigint").alias("weight"),
-                    (word if word is not None else F.lit(None)).cast("string").alias("word"),
-                    (lookup if lookup is not None else F.lit(False)).alias("lookup"))
-
-
-def slot_tag_entries() -> list[Column]:
-    return [_entry(slot_code(F.col("adspacetype"))),
-            _entry(F.concat(F.lit("LN"), F.coalesce(F.col("adspacetypename"), F.lit(""))))]
-
-
-def device_tag_entries() -> list[Column]:
-    return [_entry(os_code()), _entry(network_code()), _entry(carrier_code())]
-
-
-def keyword_tag_entries(prefix: str = "", min_len: int = 3, max_len: int = 8) -> Column:
-    """Keyword pieces of the right length, each carrying its raw word for the stop-word
-    check (done afterwards by an anti join)."""
-    words = F.filter(F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1),
-                     lambda w: F.length(w).between(min_len, max_len))
-    return F.transform(words, lambda w: _entry(F.concat(F.lit(prefix), w), w))
-
-
 def _drop_stop_words(tagged: DataFrame, stop_words: DataFrame) -> DataFrame:
     stop = broadcast_if_small(stop_words.select(F.col("word").alias("_stop")))
     return tagged.join(stop, F.col("word") == F.col("_stop"), "left_anti")
@@ -156,8 +132,11 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
     lookup = (F.col("pos") == _APP_POS) & F.col("_needs_lookup")
     partial = kept.groupBy("user_id", "tag", lookup.alias("lookup")).agg(
         F.count(F.lit(1)).alias("weight"))
-    d = entries.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
-    joined = partial.join(d, F.col("lookup") & (F.col("tag") == F.col("_dict_appid")), "left")
+    d = broadcast_if_small(entries.select(F.col("appid").alias("_dict_appid"),
+                                          F.col("appname").alias("_dict_name")))
+    # Only app ids need the dictionary; the other tags are spread by user, not by tag.
+    key = F.when(F.col("lookup"), F.col("tag")).otherwise(F.col("user_id"))
+    joined = partial.join(d, F.col("lookup") & (key == F.col("_dict_appid")), "left")
     merged = joined.select(
         "user_id", F.when(F.col("lookup"), F.coalesce("_dict_name", "tag"))
         .otherwise(F.col("tag")).alias("tag"), "weight")

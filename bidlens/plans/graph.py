@@ -9,6 +9,7 @@ from bidlens.functions.identity import all_user_ids, is_identified
 from bidlens.operators import graph as GR
 from bidlens.operators.lookups import app_dictionary_entries
 from bidlens.operators.tags import user_tag_weights
+from bidlens.session import checkpoint_root
 from bidlens.sources.tables import (read_ad_log, read_app_dictionary_lines, read_edges,
                                     read_stop_words, read_vertices, table_path)
 
@@ -49,8 +50,9 @@ def device_identity_components(log: DataFrame) -> DataFrame:
     """``(device_key, group_key)``: device ids linked by appearing in the same event, each
     group keyed by its smallest id.  An event links its first id to each other id (a
     star), which connects the same ids as all pairs without emitting them."""
+    checkpoint_root(log.sparkSession)
     ids = log.where(is_identified()).select(all_user_ids().alias("ids")) \
-        .where(F.size("ids") > 0)
+        .where(F.size("ids") > 0).distinct().checkpoint()
     nodes = ids.select(F.explode("ids").alias("id"))
     edges = ids.where(F.size("ids") > 1).select(
         F.col("ids")[0].alias("src"), F.explode(F.slice("ids", 2, 1 << 30)).alias("dst"))

@@ -14,25 +14,36 @@ from bidlens.sources.tables import (read_ad_log, read_app_dictionary_lines, read
                                     table_path)
 
 
-def _weights(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    log = read_ad_log(spark, table_path(tables_dir, "ad_log"))
+# The share of the logged days that profiles are built from.
+PROFILE_SHARE = 0.6
+
+
+def _tag_weights(spark: SparkSession, tables_dir: str, log: DataFrame) -> DataFrame:
     entries = app_dictionary_entries(
         read_app_dictionary_lines(spark, table_path(tables_dir, "app_dictionary")))
     stop = read_stop_words(spark, table_path(tables_dir, "stop_words"))
-    return log, user_tag_weights(log, entries, stop)
+    return user_tag_weights(log, entries, stop)
 
 
 def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user click probability of the next impression, from tags and logged clicks."""
-    log, weights = _weights(spark, tables_dir)
-    outcomes = M.click_outcomes(identified_events(log))
-    _, scored, _ = M.train_click_model(M.tag_documents(weights), outcomes)
-    return scored
+    """Per-user click probability of the next impression, from tags and later clicks.
+
+    Profiles come from the days before a cut-off and outcomes from the days after it, so the
+    model predicts what it has not seen.  ``auc`` is its quality on held-out users.
+    """
+    log = read_ad_log(spark, table_path(tables_dir, "ad_log"))
+    day = F.substring(exact_time(F.col("requestdate")), 1, 10).try_cast("date")
+    first, last = log.agg(F.min(day), F.max(day)).first()
+    cut = F.lit(first + (last - first) * PROFILE_SHARE)
+    outcomes = M.click_outcomes(identified_events(log.where(day > cut)))
+    weights = _tag_weights(spark, tables_dir, log.where(day <= cut))
+    _, scored, auc = M.train_click_model(M.tag_documents(weights), outcomes)
+    return scored.withColumn("auc", F.lit(auc))
 
 
 def user_tag_segments(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Audience segment of every user, clustered on tag weight profiles."""
-    _, weights = _weights(spark, tables_dir)
+    weights = _tag_weights(spark, tables_dir, read_ad_log(spark, table_path(tables_dir, "ad_log")))
     _, segments = M.user_segments(M.tag_documents(weights), k=k)
     return segments
 

@@ -32,12 +32,13 @@ def _stop(spark, tables_dir):
 
 
 def daily_profile_job(spark: SparkSession, log_path: str, dictionary_path: str,
-                      stop_words_path: str, store_path: str, day: str) -> DataFrame:
+                      stop_words_path: str, store_path: str, day: str,
+                      lookup_format: str = "parquet") -> DataFrame:
     """Builds every user's profile from the log and upserts it into the store for ``day``;
     creates the store when absent.  Returns the store after the write."""
-    entries = app_dictionary_entries(read_app_dictionary_lines(spark, dictionary_path))
+    entries = app_dictionary_entries(read_app_dictionary_lines(spark, dictionary_path, lookup_format))
     weights = TG.user_tag_weights(read_ad_log(spark, log_path), entries,
-                                  read_stop_words(spark, stop_words_path))
+                                  read_stop_words(spark, stop_words_path, lookup_format))
     upsert_day(spark, PR.render_profiles(weights), store_path, day)
     return read_store(spark, store_path)
 

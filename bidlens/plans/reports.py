@@ -48,9 +48,9 @@ def region_funnel_job(spark: SparkSession, log_path: str, output_path: str) -> D
 
 
 def media_funnel_job(spark: SparkSession, log_path: str, output_path: str,
-                     dictionary_path: str) -> DataFrame:
+                     dictionary_path: str, lookup_format: str = "parquet") -> DataFrame:
     """Nine funnel metrics per resolved app name, written as ``(app,List(...))`` lines."""
-    entries = app_dictionary_entries(read_app_dictionary_lines(spark, dictionary_path))
+    entries = app_dictionary_entries(read_app_dictionary_lines(spark, dictionary_path, lookup_format))
     report = R.media_funnel(read_ad_log(spark, log_path), entries)
     checkpoint_root(spark)
     report = report.checkpoint()

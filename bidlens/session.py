@@ -46,8 +46,8 @@ def build_session(app_name: str = "bidlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged data.
 
-    Uses the session's checkpoint folder when one is set; otherwise creates a private
-    folder and registers it, which is only suitable for a single-machine session.
+    Uses the session's checkpoint folder when one is set.  A local session without one gets
+    a private folder; on a cluster, where executors could not see it, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="bidlens-"))
     return sc.getCheckpointDir().rstrip("/")

@@ -42,6 +42,7 @@ def write_store(rows: DataFrame, store_path: str, mode: str = "errorifexists") -
 def upsert_day(spark: SparkSession, new_profiles: DataFrame, store_path: str, day: str) -> None:
     """Upserts ``(user_id, tags)`` profiles into the store for ``day``."""
     new_rows = new_profiles.select("user_id", "tags")
+    schema = "user_id string, tags string"
     if not exists(spark, store_path):
         write_store(new_rows.withColumn("day", F.lit(day)), store_path)
         return
@@ -49,17 +50,19 @@ def upsert_day(spark: SparkSession, new_profiles: DataFrame, store_path: str, da
     marker = f"{staging_root}/_CURRENT"
     if exists(spark, marker):
         previous = f"{staging_root}/{read_small_text(spark, marker).strip()}"
-        old_day = spark.read.schema("user_id string, tags string").parquet(previous)
+        old_day = spark.read.schema(schema).parquet(previous)
     else:
         old_day = read_store(spark, store_path).where(F.col("day") == day)
-    merged = merge_day(old_day, new_rows)
     run = uuid.uuid4().hex
-    staged = f"{staging_root}/{run}"
+    staged, fresh = f"{staging_root}/{run}", f"{staging_root}/{run}-new"
+    new_rows.write.parquet(fresh)  # the merge reads the new profiles twice
+    merged = merge_day(old_day, spark.read.schema(schema).parquet(fresh))
     merged.write.parquet(staged)
     write_small_text(spark, marker, run)
-    (spark.read.schema("user_id string, tags string").parquet(staged)
+    (spark.read.schema(schema).parquet(staged)
      .withColumn("day", F.lit(day))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(store_path))
     remove_own(spark, marker)
     remove_own(spark, staged)
+    remove_own(spark, fresh)

@@ -34,8 +34,11 @@ def read_log_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFra
     return spark.read.schema("value string").parquet(path).select("value")
 
 
-def read_app_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Dictionary lines with their 1-based line number (``line_no``, ``value``)."""
+def read_app_dictionary_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Dictionary lines with their 1-based line number (``line_no``, ``value``), or with a
+    sortable one when read from text files."""
+    if fmt == "text":
+        return read_app_dictionary_text(spark, path)
     return spark.read.schema("line_no bigint, value string").parquet(path)
 
 
@@ -52,9 +55,11 @@ def read_app_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
         "value")
 
 
-def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """Stop words (whole values, compared exactly; repeats are harmless to the anti join
-    that applies them)."""
+def read_stop_words(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Stop words (whole values or text lines, compared exactly; repeats are harmless to the
+    anti join that applies them)."""
+    if fmt == "text":
+        return spark.read.text(path).select(F.col("value").alias("word"))
     return spark.read.schema("word string").parquet(path).select("word")
 
 

@@ -44,7 +44,7 @@ def dedup_sessions_stream(log: DataFrame, output_path: str, checkpoint: str,
     through.
     """
     if lateness:
-        ts = F.to_timestamp(exact_time(F.col("requestdate")), "yyyy-MM-dd HH:mm:ss")
+        ts = F.try_to_timestamp(exact_time(F.col("requestdate")), F.lit("yyyy-MM-dd HH:mm:ss"))
         deduped = (log.withColumn("_ts", ts).withWatermark("_ts", lateness)
                    .dropDuplicatesWithinWatermark(["sessionid"]).drop("_ts"))
     else:
@@ -99,7 +99,7 @@ def hourly_funnel_stream(log: DataFrame, output_path: str, checkpoint: str,
     rows arriving for a closed hour are dropped, and rows without a well-formed
     request time have no hour.
     """
-    ts = F.to_timestamp(exact_time(F.col("requestdate")), "yyyy-MM-dd HH:mm:ss")
+    ts = F.try_to_timestamp(exact_time(F.col("requestdate")), F.lit("yyyy-MM-dd HH:mm:ss"))
     timed = log.select(ts.alias("ts"), *FUNNEL_INPUTS).where(F.col("ts").isNotNull())
     hourly = (timed.withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 hour")).agg(*funnel_aggregates()))

@@ -34,21 +34,21 @@ def _components(spark, ids, edges):
     return {r.id: r.component for r in GR.connected_components(v, e).collect()}
 
 
-DEMO_IDS = [1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138]
-DEMO_EDGES = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138),
-              (5, 158), (7, 158)]
+RING = [(i, i % 6 + 1) for i in range(1, 7)]
+BRANCH = [(20, 21), (21, 22), (21, 900), (901, 22)]
 
 
-def test_demo_graph(spark):
-    got = _components(spark, DEMO_IDS, DEMO_EDGES)
-    assert {k for k, v in got.items() if v == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {k for k, v in got.items() if v == 5} == {5, 7, 158}
-    v = spark.createDataFrame([(i, f"n{i}", i % 3 or None) for i in DEMO_IDS],
+def test_ring_branch_and_single_vertex(spark):
+    ids = [*range(1, 7), 20, 21, 22, 50]
+    got = _components(spark, ids, RING + BRANCH)
+    assert {k for k, v in got.items() if v == 1} == {1, 2, 3, 4, 5, 6}
+    assert {k for k, v in got.items() if v == 20} == {20, 21, 22, 900, 901} and got[50] == 50
+    v = spark.createDataFrame([(i, f"n{i}", i % 3 or None) for i in ids],
                               "id bigint, name string, age int")
-    e = spark.createDataFrame(DEMO_EDGES, "src bigint, dst bigint")
+    e = spark.createDataFrame(RING + BRANCH, "src bigint, dst bigint")
     members = {r.component: r.member_count for r in
                GR.component_members(GR.label_vertices(GR.connected_components(v, e), v)).collect()}
-    assert members == {1: 9, 5: 2}
+    assert members == {1: 6, 20: 3, 50: 1}
 
 
 @pytest.mark.parametrize("shape", ["chain", "star", "mixed"])

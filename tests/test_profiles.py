@@ -39,12 +39,12 @@ def test_identity_priorities(spark):
 def _one_event(spark):
     return _log(spark, [dict(sessionid="s", imei="1", adspacetype=3, adspacetypename="banner",
                              appname="News", client=1, networkmannername="WIFI", ispname="移动",
-                             keywords="ab|abc|abc|abcdefgh|abcdefghi|电视剧|News")])
+                             keywords="ab|abc|abc|abcdefgh|abcdefghi|旅行箱|News")])
 
 
 def test_profile_rendering(spark):
     entries = app_dictionary_entries(spark.createDataFrame([], "line_no bigint, value string"))
-    stop = spark.createDataFrame([("电视剧",), ("TV版",)], "word string")
+    stop = spark.createDataFrame([("旅行箱",), ("xl号",)], "word string")
     log = _one_event(spark)
     assert TG.event_tags(log, entries, stop).count() == 10
     weights = TG.user_tag_weights(log, entries, stop)
@@ -55,11 +55,11 @@ def test_profile_rendering(spark):
 
 def test_app_named_like_stop_word_keeps_tag(spark):
     entries = app_dictionary_entries(spark.createDataFrame([], "line_no bigint, value string"))
-    stop = spark.createDataFrame([("电视剧",)], "word string")
-    log = _log(spark, [dict(sessionid="s", imei="1", appname="电视剧", keywords="电视剧x|电视剧",
+    stop = spark.createDataFrame([("旅行箱",)], "word string")
+    log = _log(spark, [dict(sessionid="s", imei="1", appname="旅行箱", keywords="旅行箱x|旅行箱",
                             adspacetype=123)])
     tags = {r.tag for r in TG.event_tags(log, entries, stop).collect()}
-    assert "电视剧" in tags and "LC123" in tags and "电视剧x" in tags
+    assert "旅行箱" in tags and "LC123" in tags and "旅行箱x" in tags
 
 
 def test_parse_round_trip(spark):
