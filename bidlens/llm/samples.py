@@ -55,17 +55,22 @@ def shuffled(rows: list, seed: int = 5) -> list:
 
 
 class SparseRows:
-    """Collected n-gram counts as flat arrays: row ``i`` owns ``starts[i]:starts[i + 1]``."""
+    """Collected n-gram counts as flat arrays: row ``i`` owns ``starts[i]:starts[i + 1]``.
+
+    The list of rows is used up on the way, so that a sample is never held twice.
+    """
 
     def __init__(self, rows: list) -> None:
         self.labels = [r["label"] for r in rows]
-        parts = [np.frombuffer(r["buckets"], "<u4") for r in rows]
-        self.buckets = np.concatenate([*parts, np.empty(0, np.uint32)]).astype(np.int32)
-        counts = [np.frombuffer(r["counts"], "<u4").astype(np.float32) for r in rows]
-        self.shares = np.concatenate(
-            [*(c / max(c.sum(), 1) for c in counts), np.empty(0, np.float32)])
-        self.lengths = np.array([len(p) for p in parts], np.int64)
+        self.lengths = np.array([len(r["buckets"]) // 4 for r in rows], np.int64)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
+        self.buckets = np.empty(self.starts[-1], np.int32)
+        self.shares = np.empty(self.starts[-1], np.float32)
+        for i in range(len(rows)):
+            row, rows[i] = rows[i], None
+            counts = np.frombuffer(row["counts"], "<u4")
+            self.buckets[self.starts[i]:self.starts[i + 1]] = np.frombuffer(row["buckets"], "<u4")
+            self.shares[self.starts[i]:self.starts[i + 1]] = counts / max(counts.sum(), 1)
 
     def __len__(self) -> int:
         return len(self.labels)

@@ -43,19 +43,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     if not len(y) or y.min() == y.max():
         share = y.mean() if len(y) else 0.5
         return np.zeros(1 << BITS, np.float32), float(np.log((share + 1e-3) / (1.001 - share)))
-    owner = np.repeat(np.arange(len(rows)), rows.lengths)
-    present = [np.bincount(rows.buckets[(y == side)[owner]], minlength=1 << BITS) + SMOOTHING
-               for side in (1, 0)]
-    sizes = [(y == side).sum() + SMOOTHING for side in (1, 0)]
-    ratio = np.log(present[0] / sizes[0]) - np.log(present[1] / sizes[1])
-    scaled = rows.shares * ratio[rows.buckets].astype(np.float32)
-    return _logistic(scaled, rows, y, ratio, epochs)
+    present = np.full((2, 1 << BITS), SMOOTHING)
+    for side, start, stop in zip(y.astype(int), rows.starts, rows.starts[1:]):
+        present[side, rows.buckets[start:stop]] += 1
+    sizes = [(y == side).sum() + SMOOTHING for side in (0, 1)]
+    ratio = np.log(present[1] / sizes[1]) - np.log(present[0] / sizes[0])
+    return _logistic(rows, y, ratio, epochs)
 
 
-def _logistic(scaled, rows, y, ratio, epochs):
+def _logistic(rows, y, ratio, epochs):
     """Adam over batches of documents; every weight starts from the plain ratio."""
-    gain = 1.0 / max(1e-6, np.add.reduceat(scaled, rows.starts[:-1]).std())
-    scaled = scaled * np.float32(gain)
+    sums = [rows.shares[s:e] @ ratio[rows.buckets[s:e]] for s, e in zip(rows.starts, rows.starts[1:])]
+    gain = 1.0 / max(1e-6, np.std(sums))
+    scale = (ratio * gain).astype(np.float32)
     w, b = np.ones(len(ratio)), 0.0
     m, v, mb, vb, step = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0, 0
     for epoch in range(epochs):
@@ -63,7 +63,8 @@ def _logistic(scaled, rows, y, ratio, epochs):
         for first in range(0, len(y), BATCH):
             last = min(first + BATCH, len(y))
             own = slice(rows.starts[first], rows.starts[last])
-            idx, x = rows.buckets[own], scaled[own]
+            idx = rows.buckets[own]
+            x = rows.shares[own] * scale[idx]
             owner = np.repeat(np.arange(last - first), rows.lengths[first:last])
             z = b + np.bincount(owner, x * w[idx], last - first)
             error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[first:last]) / (last - first)
