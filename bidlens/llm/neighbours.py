@@ -25,6 +25,8 @@ CURVES = 4
 AXES = 4
 BITS = 12
 RANGE_ROWS = 2048
+WIDEST = 64
+PRODUCTS = 4_000_000
 SAMPLE_QUERIES = 64
 SAMPLE_KEYS = 200_000
 
@@ -184,7 +186,11 @@ def _windows(candidates, queries, curves, k, recall):
     order = Window.partitionBy("query").orderBy(F.desc("score"))
     away = candidates.select("vec_id", "embedding").mapInArrow(truth, "query bigint, score double, away bigint") \
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).select("away").toArrow()
-    return cuts, int(np.quantile(np.asarray(away["away"]), recall, method="higher"))
+    reach = int(np.quantile(np.asarray(away["away"]), recall, method="higher"))
+    # Ranges as wide as the window: a query then visits three on each curve, and returns as
+    # many rows however wide the window is.
+    wide = min(max(1, reach), WIDEST)
+    return [c[wide - 1::wide] for c in cuts], -(-reach // wide)
 
 
 def _search(candidates, queries, curves, cuts, reach, k):
@@ -211,7 +217,7 @@ def _search(candidates, queries, curves, cuts, reach, k):
         for number, asked, a, b, vectors in _runs(batches, size):
             known = np.flatnonzero(~asked)
             wanted = np.flatnonzero(asked)
-            for part in np.array_split(wanted, len(wanted) // 1000 + 1):
+            for part in np.array_split(wanted, len(wanted) * len(known) // PRODUCTS + 1):
                 if len(part) and len(known):
                     rows, ids, scores = _best(vectors[part], vectors[known], a[known], k + 1)
                     yield pa.RecordBatch.from_arrays(
