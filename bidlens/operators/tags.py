@@ -24,7 +24,6 @@ from pyspark.sql.window import Window
 from bidlens.functions.codes import carrier_code, network_code, os_code
 from bidlens.functions.geohash import geohash6_text
 from bidlens.functions.parsing import is_not_blank
-from bidlens.operators.geo import business_area_tags
 from bidlens.operators.identity import identified_events
 from bidlens.operators.lookups import broadcast_if_small, resolve_app_name
 
@@ -118,31 +117,39 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
                      keyword_prefix: str = "", area_cells: DataFrame | None = None) -> DataFrame:
     """Summed tag weights per ``(user_id, tag)``.
 
-    App tags whose own name is blank carry the app id and a lookup flag; they are
-    merged per (user, app id) first, so only that small aggregate meets the dictionary.
-    With ``area_cells``, business-area tags (aggregated per user and cell before they
-    meet the cell table) are merged in as well.
+    App tags whose own name is blank carry the app id and are merged per (user, app id) first,
+    so only that small aggregate meets the dictionary.  With ``area_cells``, an event's geohash
+    cell travels through the same scan as one more tag, and the merged cells are replaced by
+    their business areas; cells without areas give no tag.
     """
     events = identified_events(log).where(F.col("user_id").isNotNull())
     own = F.when(is_not_blank(F.col("appname")), F.col("appname"))
     events = events.withColumn("_needs_lookup", own.isNull() & F.col("appid").isNotNull())
-    tagged = _exploded_tags(events, ["user_id"], F.coalesce(own, F.col("appid")),
+    cell = None if area_cells is None else F.array(geohash6_text(F.col("lat"), F.col("long")))
+    tagged = _exploded_tags(events, ["user_id"], F.coalesce(own, F.col("appid")), cell,
                             extra=("_needs_lookup",), keyword_prefix=keyword_prefix)
     kept = _drop_stop_words(tagged, stop_words)
-    lookup = (F.col("pos") == _APP_POS) & F.col("_needs_lookup")
-    partial = kept.groupBy("user_id", "tag", lookup.alias("lookup")).agg(
-        F.count(F.lit(1)).alias("weight"))
+    is_cell = F.lit(False) if cell is None else F.col("pos") == _FIXED
+    kind = F.when((F.col("pos") == _APP_POS) & F.col("_needs_lookup"), "app") \
+        .when(is_cell, "cell").otherwise("tag")
+    partial = kept.groupBy("user_id", "tag", kind.alias("kind")).agg(F.count(F.lit(1)).alias("weight"))
     d = broadcast_if_small(entries.select(F.col("appid").alias("_dict_appid"),
                                           F.col("appname").alias("_dict_name")))
-    # Only app ids need the dictionary; the other tags are spread by user, not by tag.
-    key = F.when(F.col("lookup"), F.col("tag")).otherwise(F.col("user_id"))
-    joined = partial.join(d, F.col("lookup") & (key == F.col("_dict_appid")), "left")
-    merged = joined.select(
-        "user_id", F.when(F.col("lookup"), F.coalesce("_dict_name", "tag"))
-        .otherwise(F.col("tag")).alias("tag"), "weight")
-    if area_cells is not None:
-        merged = merged.unionByName(business_area_tags(log, area_cells))
-    return merge_tag_weights(merged)
+    joined = _look_up(partial, d, "app", "_dict_appid")
+    name = F.when(F.col("kind") == "app", F.coalesce("_dict_name", "tag")).otherwise(F.col("tag"))
+    if area_cells is None:
+        return merge_tag_weights(joined.select("user_id", name.alias("tag"), "weight"))
+    cells = broadcast_if_small(area_cells.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas")))
+    names = F.when(F.col("kind") == "cell", F.col("_areas")).otherwise(F.array(name))
+    return merge_tag_weights(_look_up(joined, cells, "cell", "_cell").select(
+        "user_id", F.explode(names).alias("tag"), "weight"))
+
+
+def _look_up(tags: DataFrame, table: DataFrame, kind: str, key: str) -> DataFrame:
+    """Joins tags of one kind with ``table``; all others are spread by user, not by tag."""
+    wanted = F.col("kind") == kind
+    own = F.when(wanted, F.col("tag")).otherwise(F.col("user_id"))
+    return tags.join(table, wanted & (own == F.col(key)), "left")
 
 
 def keyword_counts(log: DataFrame, stop_words: DataFrame) -> DataFrame:

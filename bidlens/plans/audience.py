@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import audience as A
+from bidlens.operators import bidding as B
 from bidlens.operators.reports import query_log
 from bidlens.sources.tables import read_ad_log, table_path
 
@@ -41,3 +42,7 @@ def log_sql(spark: SparkSession, tables_dir: str,
             text: str = "select provincename,cityname from data") -> DataFrame:
     """Runs the caller's SQL over the log, which it sees as ``data``."""
     return query_log(_log(spark, tables_dir), text)
+
+
+def bid_landscape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.bid_landscape(_log(spark, tables_dir))

@@ -16,7 +16,7 @@ from bidlens.plans.ingest import RETURNED
 from bidlens.session import new_work_dir
 from bidlens.sources.tables import read_app_dictionary_lines, table_path
 from bidlens.streaming import jobs as S
-from bidlens.streaming.common import stream_parquet
+from bidlens.streaming.common import latest_per_key, stream_parquet
 
 REPLY_SCHEMA = "reply_id bigint, lat string, long string, body string"
 
@@ -71,3 +71,11 @@ def stream_hourly_funnel_watermark(spark: SparkSession, tables_dir: str) -> Data
     work = new_work_dir(spark, "stream-hourly")
     S.hourly_funnel_stream(_log_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select("hour", *FUNNEL_METRICS)
+
+
+def stream_frequency_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users to leave out of further bids, by day and advertiser."""
+    work = new_work_dir(spark, "stream-frequency-cap")
+    S.frequency_cap_stream(_log_stream(spark, tables_dir), f"{work}/changes", f"{work}/checkpoint")
+    changes = spark.read.schema(S.CAP_CHANGES).parquet(f"{work}/changes")
+    return latest_per_key(changes, ["day", "user_id", "advertisersid"])

@@ -9,21 +9,20 @@ input.  ``run_*`` helpers process what is available and stop; pass
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bidlens.functions.funnel import FUNNEL_INPUTS, funnel_aggregates
 from bidlens.functions.parsing import exact_time
 from bidlens.functions.replies import type_pieces
 from bidlens.operators import ingest as IG
+from bidlens.operators.identity import identified_events
 from bidlens.operators.lookups import resolve_app_name
+from bidlens.operators.profiles import render_profiles
 from bidlens.operators.replies import poi_rows
-from bidlens.operators.tags import event_tags
-from bidlens.session import ship_package
+from bidlens.operators.tags import event_tags, merge_tag_weights
 from bidlens.sinks.profile_store import upsert_day
-from bidlens.streaming.common import append_changes, latest_per_key, run_until_caught_up
+from bidlens.streaming.common import BATCH_COL, append_changes, latest_per_key, run_until_caught_up
 
 
 def ingest_stream(lines: DataFrame, output_path: str, checkpoint: str) -> None:
@@ -92,12 +91,13 @@ def poi_count_stream(replies: DataFrame, changes_path: str, checkpoint: str) ->
 
 
 def hourly_funnel_stream(log: DataFrame, output_path: str, checkpoint: str,
-                         lateness: str = "2 hours") -> None:
+                         lateness: str = "36 hours") -> None:
     """Hourly funnel by request time, appended once an hour closes.
 
     An hour closes when the largest request time seen passes its end by ``lateness``;
     rows arriving for a closed hour are dropped, and rows without a well-formed
-    request time have no hour.
+    request time have no hour.  Devices deliver events up to a day and more after the
+    request, hence the long default.
     """
     ts = F.try_to_timestamp(exact_time(F.col("requestdate")), F.lit("yyyy-MM-dd HH:mm:ss"))
     timed = log.select(ts.alias("ts"), *FUNNEL_INPUTS).where(F.col("ts").isNotNull())
@@ -110,47 +110,50 @@ def hourly_funnel_stream(log: DataFrame, output_path: str, checkpoint: str,
     run_until_caught_up(writer, output_path)
 
 
-PROFILE_STATE = "tags array<string>, weights array<bigint>"
-
-
-def _accumulate_profiles(key, batches, state):
-    """Adds a user's new tag weights to the running totals kept in state and emits the
-    user's full rendered profile (a null tag renders to nothing, as in the batch job)."""
-    totals: dict[str, int] = {}
-    if state.exists:
-        tags, weights = state.get
-        totals = dict(zip(tags, weights))
-    for pdf in batches:
-        named = pdf[pdf["tag"].notna()]
-        for tag, weight in named.groupby("tag")["weight"].sum().items():
-            totals[tag] = totals.get(tag, 0) + int(weight)
-    ordered = sorted(totals.items())
-    state.update(([t for t, _ in ordered], [w for _, w in ordered]))
-    rendered = ",".join(f"({t},{w})" for t, w in ordered)
-    yield pd.DataFrame({"user_id": [key[0]], "tags": [rendered]})
-
-
 def profile_upsert_stream(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
                           store_path: str, day: str, checkpoint: str) -> None:
     """Keeps the day's profiles in the store current as events arrive.
 
-    Tag weights accumulate per user in checkpointed state; each batch upserts the full
-    profile of every user it touched, so the store equals the daily job over all rows
-    seen so far.  A replayed batch repeats the same upsert, which changes nothing.
+    Spark's own aggregation state holds the weight of every (user, tag).  Each batch appends
+    the weights it changed to a change log beside that state, then upserts the profiles of the
+    users it touched, rendered from their latest weights.  The store so equals the daily job
+    over all rows seen; a replayed batch repeats the same changes and the same upsert.
     """
-    ship_package(log.sparkSession)
-    tags = event_tags(log, entries, stop_words).select("user_id", "tag", "weight")
-    profiles = tags.groupBy("user_id").applyInPandasWithState(
-        _accumulate_profiles, "user_id string, tags string", PROFILE_STATE, "update",
-        GroupStateTimeout.NoTimeout)
+    changes_path = f"{checkpoint}/tag-weights"
+    append = append_changes(changes_path)
+    weights = merge_tag_weights(event_tags(log, entries, stop_words))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_day(batch.sparkSession, batch, store_path, day)
-
-    writer = (profiles.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        spark = batch.sparkSession
+        append(batch, batch_id)
+        changes = spark.read.schema(f"user_id string, tag string, weight bigint, {BATCH_COL} bigint") \
+            .parquet(changes_path)
+        touched = changes.where(F.col(BATCH_COL) == batch_id).select("user_id").distinct()
+        latest = latest_per_key(changes.join(touched, "user_id", "left_semi"), ["user_id", "tag"])
+        upsert_day(spark, render_profiles(latest), store_path, day)
+
+    writer = (weights.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(upsert))
     run_until_caught_up(writer)
 
 
+CAP_CHANGES = f"day string, user_id string, advertisersid int, impressions bigint, {BATCH_COL} bigint"
+
+
+def frequency_cap_stream(log: DataFrame, changes_path: str, checkpoint: str, cap: int = 3) -> None:
+    """Keeps a list of users who saw an advertiser's ads ``cap`` times or more on a day.
+
+    The state is one count per day, user and advertiser.  It is kept for every day, so late rows
+    still count on the day they name.  Each batch appends the counts it raised to ``cap`` or beyond.
+    """
+    day = F.substring(exact_time(F.col("requestdate")), 1, 10)
+    seen = identified_events(log.where("requestmode = 2 and iseffective = 1")) \
+        .select(day.alias("day"), "user_id", "advertisersid").dropna()
+    counts = seen.groupBy("day", "user_id", "advertisersid").agg(F.count(F.lit(1)).alias("impressions"))
+    writer = (counts.where(F.col("impressions") >= cap).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(append_changes(changes_path)))
+    run_until_caught_up(writer)
+
+
 def read_changes(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
     return latest_per_key(spark.read.parquet(changes_path), keys)

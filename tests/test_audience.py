@@ -2,6 +2,7 @@
 
 import glob
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from bidlens import session
 from bidlens.functions.schema import LOG_COLUMNS, LOG_SCHEMA
 from bidlens.operators import audience as A
+from bidlens.operators import bidding as B
 from bidlens.operators import ingest as IG
 from bidlens.operators.replies import poi_rows
+from bidlens.sinks import log_store as LS
 from bidlens.submit import run
 
 
@@ -98,3 +101,36 @@ def test_jobs_from_the_command_line_with_text_lookups(spark, scratch):
     run(["profiles", f"{scratch}/typed", f"{scratch}/store", f"{scratch}/apps.txt", f"{scratch}/stops.txt", "--day", "20260301"], spark)
     tags = spark.read.parquet(f"{scratch}/store").select(F.col("tags")).first().tags
     assert "(Maps,1)" in tags and "(keep,1)" in tags and "drop" not in tags
+
+
+def test_win_chance_is_the_closest_rising_curve(spark):
+    rng = random.Random(3)
+    bids = [(rng.choice([1, 2, None]), rng.randrange(30) / 10, rng.random() < 0.5) for _ in range(400)]
+    rows = [event("a", "01 10:00:00", adspacetype=t, bidprice=p or rng.choice([0.0, -0.0]), isbilling=1, isbid=1,
+                  iswin=1 if won else rng.choice([0, None])) for t, p, won in bids]
+    rows += [event("a", "01 10:00:00", adspacetype=1, bidprice=p, isbilling=1, isbid=1) for p in (None, float("nan"))]
+    got = {(r.adspacetype, r.bidprice): (r.bids, r.win_chance) for r in B.bid_landscape(log_of(spark, rows)).collect()}
+    for kind in (1, 2, None):
+        prices = sorted({p for t, p, _ in bids if t == kind})
+        own = [[won for t, q, won in bids if t == kind and q == p] for p in prices]
+
+        def share(a, b):
+            run = [won for one in own[a:b + 1] for won in one]
+            return sum(run) / len(run)
+
+        for i, p in enumerate(prices):
+            best = max(min(share(a, b) for b in range(i, len(prices))) for a in range(i + 1))
+            assert got.pop((kind, p)) == (len(own[i]), pytest.approx(best))
+    assert not got and B.bid_landscape(log_of(spark, rows[:1]).limit(0)).count() == 0
+
+
+def test_appending_to_the_log_store_twice_adds_nothing(spark, scratch):
+    old = [event("a", "01 10:00:00", winprice=0.0), event("a", "01 10:00:00", winprice=0.0), event("n", "x", winprice=float("nan"))]
+    new = [event("a", "01 10:00:00", winprice=-0.0), event("n", "x", winprice=float("nan")), event("b", "01 23:00:00"),
+           event("b", "01 23:00:00"), event("b", "02 10:00:00"), event("m", "y")]
+    LS.write_log_store(log_of(spark, old), f"{scratch}/log")
+    first = {tuple(r) for r in LS.append_to_log_store(log_of(spark, new), f"{scratch}/log").collect()}
+    assert first == {("2026-03-01", 2, 1), ("2026-03-02", 0, 1), (None, 1, 1)}
+    again = {tuple(r) for r in LS.append_to_log_store(log_of(spark, new), f"{scratch}/log").collect()}
+    assert again == {("2026-03-01", 3, 0), ("2026-03-02", 1, 0), (None, 2, 0)}
+    assert LS.read_log_store(spark, f"{scratch}/log").select(*LOG_COLUMNS).schema == LOG_SCHEMA

@@ -32,6 +32,7 @@ LAZY = [
     (profiles, "user_activity_summary"), (profiles, "event_tags"), (profiles, "user_tag_weights"),
     (profiles, "top_keywords"), (profiles, "daily_active_users"), (geo, "event_geo_cells"),
     (geo, "business_area_funnel"), (geo, "area_cell_coverage"), (geo, "poi_count_report"),
+    (geo, "profiles_with_area_tags"),
     (estimates, "approx_users_per_app_report"), (estimates, "approx_win_price_quantiles_report"),
     (ingest, "ingest_field_faults"), (ingest, "raw_log_region_funnel"),
 ]

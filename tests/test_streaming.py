@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.funnel import FUNNEL_METRICS
 from bidlens.functions.schema import LOG_SCHEMA
+from bidlens.operators.identity import identified_events
 from bidlens.operators import ingest as IG
 from bidlens.operators import replies as RP
 from bidlens.operators.lookups import app_dictionary_entries
@@ -146,3 +147,18 @@ def test_profile_stream_accumulates(spark, sf0001, scratch):
     got = read_store(spark, store).select("user_id", "tags").collect()
     want = render_profiles(user_tag_weights(log, entries, stop)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_frequency_cap_restarts(spark, sf001, scratch):
+    log, staged = _log_files(spark, sf001, scratch)
+    src, ck, changes = scratch + "/src", scratch + "/ck", scratch + "/changes"
+    for parts in (2, 4):
+        _arrive(src, staged, parts)
+        S.frequency_cap_stream(_stream(spark, src, LOG_SCHEMA), changes, ck)
+    keys = ["day", "user_id", "advertisersid"]
+    got = S.read_changes(spark, changes, keys).select(*keys, "impressions").collect()
+    seen = identified_events(log).where("requestmode = 2 and iseffective = 1 and advertisersid is not null") \
+        .where(F.col("user_id").isNotNull() & F.col("requestdate").rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"))
+    want = seen.groupBy(F.substring("requestdate", 1, 10).alias("day"), "user_id", "advertisersid") \
+        .agg(F.count(F.lit(1)).alias("impressions")).where("impressions >= 3").collect()
+    assert want and sorted(map(tuple, got)) == sorted(map(tuple, want))
