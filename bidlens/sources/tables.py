@@ -30,7 +30,7 @@ def read_log_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFra
     that already holds the lines in a ``value`` column.
     """
     if fmt == "text":
-        return spark.read.text(path)
+        return spark.read.text(path, lineSep="\n")
     return spark.read.schema("value string").parquet(path).select("value")
 
 
@@ -48,7 +48,7 @@ def read_app_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
     The key orders lines by file name, byte offset of the split and position within
     it, so later lines win over earlier ones without numbering the lines in one task.
     """
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.struct(F.col("_metadata.file_path").alias("file"),
                  F.col("_metadata.file_block_start").alias("block"),
                  F.monotonically_increasing_id().alias("pos")).alias("line_no"),
@@ -59,7 +59,7 @@ def read_stop_words(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     """Stop words (whole values or text lines, compared exactly; repeats are harmless to the
     anti join that applies them)."""
     if fmt == "text":
-        return spark.read.text(path).select(F.col("value").alias("word"))
+        return spark.read.text(path, lineSep="\n").select(F.col("value").alias("word"))
     return spark.read.schema("word string").parquet(path).select("word")
 
 
@@ -69,12 +69,16 @@ def read_geo_replies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_geo_reply_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Replies stored as JSON lines (one body per line), shaped like the reply table:
-    each line gets a unique ``reply_id``; the queried point is unknown (null)."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("reply_id"),
-        F.lit(None).cast("string").alias("lat"), F.lit(None).cast("string").alias("long"),
-        F.col("value").alias("body"))
+    """Replies stored as JSON lines, shaped like the reply table.
+
+    A line holds ``lat`` and ``long`` as queried and the reply as ``body`` (an object, or its
+    text).  A line without ``body`` is itself a reply, whose point is unknown (null).
+    """
+    line = F.from_json("value", "lat string, long string, body string")
+    known = line["body"].isNotNull()
+    return spark.read.text(path, lineSep="\n").select(
+        F.monotonically_increasing_id().alias("reply_id"), F.when(known, line["lat"]).alias("lat"),
+        F.when(known, line["long"]).alias("long"), F.coalesce(line["body"], "value").alias("body"))
 
 
 def read_area_cells(spark: SparkSession, path: str) -> DataFrame:

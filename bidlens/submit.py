@@ -5,6 +5,9 @@
     region-funnel TYPED_LOG OUTPUT
     media-funnel TYPED_LOG OUTPUT DICTIONARY
     profiles TYPED_LOG STORE DICTIONARY STOP_WORDS --day yyyyMMdd
+    batch RAW_LOG DICTIONARY STOP_WORDS OUTPUT STORE --day yyyyMMdd
+
+``batch`` runs all of the others in turn.
 
 The dictionary and the stop words are text files; ``--lookups parquet`` reads tables instead.
 """
@@ -15,7 +18,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from bidlens.plans import ingest, profiles, reports
+from bidlens.plans import batch, ingest, profiles, reports
 from bidlens.session import build_session
 
 JOBS = {
@@ -24,6 +27,7 @@ JOBS = {
     "region-funnel": ["typed_log", "output"],
     "media-funnel": ["typed_log", "output", "dictionary"],
     "profiles": ["typed_log", "store", "dictionary", "stop_words"],
+    "batch": ["raw_log", "dictionary", "stop_words", "output", "store"],
 }
 
 
@@ -36,7 +40,7 @@ def run(arguments: list[str] | None = None, spark: SparkSession | None = None) -
             job.add_argument(path)
         if "dictionary" in paths:
             job.add_argument("--lookups", choices=["text", "parquet"], default="text")
-        if name == "profiles":
+        if name in ("profiles", "batch"):
             job.add_argument("--day", required=True, help="the day the profiles are stored under")
     a = parser.parse_args(arguments)
     spark = spark or build_session(f"bidlens {a.job}")
@@ -48,6 +52,8 @@ def run(arguments: list[str] | None = None, spark: SparkSession | None = None) -
         reports.region_funnel_job(spark, a.typed_log, a.output)
     elif a.job == "media-funnel":
         reports.media_funnel_job(spark, a.typed_log, a.output, a.dictionary, a.lookups)
+    elif a.job == "batch":
+        batch.log_batch_job(spark, a.raw_log, a.dictionary, a.stop_words, a.output, a.store, a.day, a.lookups)
     else:
         profiles.daily_profile_job(spark, a.typed_log, a.dictionary, a.stop_words, a.store, a.day, a.lookups)
 

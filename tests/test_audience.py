@@ -1,6 +1,7 @@
 """Audience reports, faults of odd lines and replies, and the command line, on made-up rows."""
 
 import glob
+import json
 import os
 import random
 
@@ -13,6 +14,7 @@ from bidlens.operators import audience as A
 from bidlens.operators import bidding as B
 from bidlens.operators import ingest as IG
 from bidlens.operators.replies import poi_rows
+from bidlens.plans.batch import located_profile_job
 from bidlens.sinks import log_store as LS
 from bidlens.submit import run
 
@@ -134,3 +136,21 @@ def test_appending_to_the_log_store_twice_adds_nothing(spark, scratch):
     again = {tuple(r) for r in LS.append_to_log_store(log_of(spark, new), f"{scratch}/log").collect()}
     assert again == {("2026-03-01", 3, 0), ("2026-03-02", 1, 0), (None, 2, 0)}
     assert LS.read_log_store(spark, f"{scratch}/log").select(*LOG_COLUMNS).schema == LOG_SCHEMA
+
+
+def test_batch_command_and_located_profiles(spark, scratch):
+    here = {"lat": "39.9", "long": "116.4", "imei": "860", "appid": "ap1"}
+    reply = {"status": 1, "regeocode": {"addressComponent": {"businessAreas": [{"name": "Old Town"}]}}}
+    for name, text in {"log": ",".join((dict.fromkeys(LOG_COLUMNS, "") | here).values()), "apps": "0\tMaps\t2\t3\tap1", "stops": "drop",
+                       "replies": json.dumps({"lat": "39.9", "long": "116.4", "body": json.dumps(reply)})}.items():
+        with open(f"{scratch}/{name}.txt", "w") as file:
+            file.write(text + "\n")
+    lookups = [f"{scratch}/apps.txt", f"{scratch}/stops.txt"]
+    run(["batch", f"{scratch}/log.txt", *lookups, f"{scratch}/out", f"{scratch}/store", "--day", "20260301"], spark)
+    plain = spark.read.parquet(f"{scratch}/store").first().tags
+    assert "(Maps,1)" in plain and {"typed_log", "region_counts", "region_funnel", "media_funnel"} <= set(os.listdir(f"{scratch}/out"))
+    spark.createDataFrame([], "geohash string, areas array<string>").write.parquet(f"{scratch}/areas")
+    got = located_profile_job(spark, f"{scratch}/out/typed_log", *lookups, f"{scratch}/areas", f"{scratch}/replies.txt",
+                              f"{scratch}/refreshed", f"{scratch}/store", "20260301")
+    assert {(r.tag, r.weight) for r in got.collect()} >= {("Old Town", 1), ("Maps", 1)}
+    assert "(Old Town,1)" in spark.read.parquet(f"{scratch}/store").first().tags
