@@ -1,15 +1,9 @@
 """Finding benchmark items inside documents, also where a few words were changed.
 
-Edit distance cannot be indexed directly.  The CGK embedding (Chakraborty, Goldenberg and
-Koucky, 2016) walks over a word sequence and at each step either stays or moves on, as a
-random bit of the current word says; the words it stands on form a new sequence, in which a
-small edit distance becomes a small Hamming distance.  A few sampled positions of that
-sequence then serve as a hash key: each repetition has its own walk and positions, half of them
-walk backwards from an item's end, and windows of an item's size that agree with it in all
-sampled positions of any repetition are compared with it exactly.
-
-Windows are walked together, and one that no item can match any more is dropped at the first
-sampled position that tells.
+An item of which ``k`` words may change is cut into ``k + 1`` pieces.  Each edit touches one piece
+at most, so every copy within the limit holds at least one piece unchanged, wherever its changes
+lie.  Places where a document holds a piece are looked up by hash; the stretch around each is
+compared with the whole item exactly.  No copy within the limit is missed.
 """
 
 from __future__ import annotations
@@ -26,9 +20,8 @@ from bidlens.llm.text import blocks, code_points, lower, span_hashes
 from bidlens.session import ship_package
 
 EDITS = 0.2
-REPETITIONS = 8
-SAMPLES = 4
-STEPS = 16
+LONGEST_KEY = 8
+PAIRS_AT_ONCE = 1_000_000
 ITEMS_PER_BLOCK = 20_000
 
 
@@ -54,50 +47,54 @@ def word_sequence(texts: pa.Array, letters: np.ndarray):
     return span_hashes(lower(codes), starts, stops), before, starts - origin, stops - origin
 
 
-class Repetition:
-    """One random walk with its sampled steps."""
-
-    def __init__(self, number: int, steps: int, items: list[np.ndarray]) -> None:
-        rng = np.random.default_rng(number * 64 + steps)
-        self.backwards = number % 2 == 1
-        self.mixer = np.uint64(rng.integers(1 << 62) * 2 + 1)
-        self.samples = np.sort(rng.choice(steps, min(SAMPLES, steps), replace=False))
-        flat = np.concatenate([np.concatenate([i[::-1] if self.backwards else i, np.zeros(STEPS, np.uint64)])
-                               for i in items])
-        heads = np.concatenate([[0], np.cumsum([len(i) + STEPS for i in items])])[:-1]
-        self.keys, self.rows = [], np.arange(len(items))
-        for key, _ in self.walk(flat, heads):
-            self.keys.append(np.unique(key))
-        order = np.argsort(key, kind="stable")
-        self.rows, self.last = order, key[order]
-
-    def walk(self, words: np.ndarray, at: np.ndarray, filters: list[np.ndarray] | None = None) -> Iterator:
-        """After each sampled step, the key so far of every walk that may still match."""
-        bits = (words * self.mixer) ^ ((words * self.mixer) >> np.uint64(32))
-        move = -1 if self.backwards and filters is not None else 1
-        origin, at = np.arange(len(at)), at.copy()
-        key = np.zeros(len(at), np.uint64)
-        for step in range(int(self.samples[-1]) + 1):
-            if step in self.samples:
-                key = (key ^ words[at]) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(32)
-                if filters is not None:
-                    known = filters[int(np.searchsorted(self.samples, step))]
-                    seen = np.zeros(1 << 16, bool)
-                    seen[(known >> np.uint64(48)).astype(np.int64)] = True
-                    alive = seen[(key >> np.uint64(48)).astype(np.int64)]
-                    origin, at, key = origin[alive], at[alive], key[alive]
-                yield key, origin
-            at += move * ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-
-    def candidates(self, padded: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a window (by its number in ``at``) and an item with the same key."""
-        for key, origin in self.walk(padded, at, self.keys):
-            pass
-        low, high = (np.searchsorted(self.last, key, side=s) for s in ("left", "right"))
-        count = high - low
-        pick = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        return np.repeat(origin, count), self.rows[pick]
+def _keys(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length up to ``LONGEST_KEY``, a hash of that many words from each place on."""
+    keys = words
+    for size in range(1, LONGEST_KEY + 1):
+        if size > 1:
+            keys = keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size - 1:]
+        yield size, keys
+
+
+class Pieces:
+    """The pieces of all items by the hash of their first words."""
+
+    def __init__(self, items: list[np.ndarray], edits: float) -> None:
+        rows = []
+        for number, item in enumerate(items):
+            count = min(int(edits * len(item)) + 1, len(item))
+            bounds = [i * len(item) // count for i in range(count + 1)] if count else []
+            rows += [(min(stop - start, LONGEST_KEY), number, start) for start, stop in zip(bounds, bounds[1:])]
+        sizes, owners, starts = np.array(rows, np.int64).reshape(-1, 3).T
+        begins = np.cumsum([0, *map(len, items)])
+        self.by_size = {}
+        for size, keys in _keys(np.concatenate([*items, np.empty(0, np.uint64)])):
+            own = np.flatnonzero(sizes == size)
+            if len(own):
+                known = keys[begins[owners[own]] + starts[own]]
+                order = np.argsort(known, kind="stable")
+                seen = np.zeros(1 << 20, bool)
+                seen[(known >> np.uint64(44)).astype(np.int64)] = True
+                self.by_size[size] = seen, known[order], owners[own][order], starts[own][order]
+
+    def candidates(self, words: np.ndarray, before: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of an item, the place in ``words`` where it would begin, and the text that holds
+        the piece; about ``PAIRS_AT_ONCE`` at a time."""
+        for size, keys in _keys(words):
+            if size not in self.by_size:
+                continue
+            seen, known, owners, starts = self.by_size[size]
+            place = np.flatnonzero(seen[(keys >> np.uint64(44)).astype(np.int64)])
+            low, high = (np.searchsorted(known, keys[place], side=s) for s in ("left", "right"))
+            text = np.searchsorted(before, place, side="right") - 1
+            hit = (low < high) & (place + size <= before[text + 1])
+            place, low, text, count = place[hit], low[hit], text[hit], (high - low)[hit]
+            rounds = np.cumsum(count) // PAIRS_AT_ONCE
+            for part in np.split(np.arange(len(place)), np.flatnonzero(np.diff(rounds)) + 1):
+                times = count[part]
+                pick = np.repeat(low[part] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+                yield np.column_stack([owners[pick], np.repeat(place[part], times) - starts[pick],
+                                       np.repeat(text[part], times)])
 
 
 def fewest_edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -159,25 +156,11 @@ def _search(shared, edits):
         letters = _letter_table()
         words, before, _, _ = word_sequence(pa.array([t for _, t in shared.value], pa.string()), letters)
         items = [words[a:b] for a, b in zip(before[:-1], before[1:])]
-        # A walk covers half as many words as it has steps, so short items get shorter ones.
-        groups: dict[int, list[int]] = {}
-        for i, item in enumerate(items):
-            if len(item):
-                groups.setdefault(min(STEPS, 1 << ((len(item) * 4 // 3).bit_length() - 1)), []).append(i)
-        walks = [(np.array(own), Repetition(r, steps, [items[i] for i in own]))
-                 for steps, own in sorted(groups.items()) for r in range(REPETITIONS)]
-        sizes = np.array([len(i) for i in items], np.int64)
+        pieces = Pieces(items, edits)
         for block in blocks(batches):
             words, before, starts, stops = word_sequence(block.column("text"), letters)
-            padded = np.concatenate([np.zeros(STEPS, np.uint64), words, np.zeros(STEPS, np.uint64)])
-            places = np.arange(len(words)) + STEPS
-            pairs = []
-            for own, walk in walks:
-                window, item = walk.candidates(padded, places)
-                item = own[item]
-                pairs.append(np.column_stack([item, window - (sizes[item] - 1 if walk.backwards else 0)]))
-            pairs = _promising(words, items, np.unique(np.concatenate(
-                [*pairs, np.empty((0, 2), np.int64)]), axis=0), edits)
+            pairs = [_promising(words, before, items, part, edits) for part in pieces.candidates(words, before)]
+            pairs = np.unique(np.concatenate([*pairs, np.empty((0, 3), np.int64)]), axis=0)
             found = _verified(words, before, starts, stops, items, pairs, edits, block.column("doc_id"), shared.value)
             yield pa.RecordBatch.from_pylist(found, pa.schema([
                 ("doc_id", pa.int64()), ("item_id", pa.int64()), ("edits", pa.int32()),
@@ -186,34 +169,32 @@ def _search(shared, edits):
     return search
 
 
-def _promising(words, items, pairs, edits):
-    """Leaves out windows that hold too few of their item's words to be within its edits."""
+def _promising(words, before, items, pairs, edits):
+    """Leaves out places that hold too few of their item's words to be within its edits."""
     kept = []
+    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
     for own in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1):
         if len(own):
             item = items[own[0, 0]]
             slack, known = int(edits * len(item)), np.unique(item)
             for part in np.array_split(own, len(own) * (len(item) + 2 * slack) // 1_000_000 + 1):
                 span = part[:, 1, None] + np.arange(-slack, len(item) + slack)
+                inside = (span >= before[part[:, 2], None]) & (span < before[part[:, 2] + 1, None])
                 held = words[np.clip(span, 0, len(words) - 1)]
                 at = np.minimum(np.searchsorted(known, held), len(known) - 1)
-                kept.append(part[(known[at] == held).sum(axis=1) >= len(item) - slack])
-    return np.concatenate([*kept, np.empty((0, 2), np.int64)])
+                kept.append(part[((known[at] == held) & inside).sum(axis=1) >= len(item) - slack])
+    return np.concatenate([*kept, np.empty((0, 3), np.int64)])
 
 
 def _verified(words, before, starts, stops, items, pairs, edits, ids, known):
-    """Compares each candidate window with its item and keeps the best of each text and item."""
+    """Compares each candidate with its item and keeps the best of each text and item."""
     best: dict[tuple[int, int], tuple] = {}
-    for item, window in pairs.tolist():
+    for item, place, text in pairs.tolist():
         own = items[item]
         slack = int(edits * len(own))
-        middle = min(max(window, 0) + len(own) // 2, len(words) - 1)
-        text = int(np.searchsorted(before, min(max(window, 0), len(words) - 1), side="right")) - 1
-        if not before[text] <= middle < before[text + 1]:
-            text = int(np.searchsorted(before, middle, side="right")) - 1
         if best.get((text, item), (slack + 1,))[0] == 0:
             continue
-        low, high = max(window - slack, before[text]), min(window + len(own) + slack, before[text + 1])
+        low, high = max(place - slack, before[text]), min(place + len(own) + slack, before[text + 1])
         distance, end = fewest_edits(own, words[low:high])
         if distance > slack or not end:
             continue

@@ -188,6 +188,22 @@ def test_benchmark_items_are_found_when_changed(spark, odd, empty):
     assert decontaminate.find_items(empty, known).count() == decontaminate.find_items(odd, known.limit(0)).count() == 0
 
 
+def test_benchmark_items_cut_or_changed_at_both_ends_are_found(spark):
+    rng = random.Random(16)
+    items = [(i, words(rng, rng.randint(15, 59))) for i in range(60)]
+    rows = []
+    for i, text in items:
+        own = text.split()
+        edits = len(own) // 5
+        head, tail = edits // 2, edits - edits // 2
+        middle = own[head:len(own) - tail]
+        rows.append((i, f"{words(rng, 80)} {' '.join(middle)} {words(rng, 80)}"))
+        rows.append((100 + i, " ".join(["zzz"] * head + middle + ["zzz"] * tail)))
+        rows.append((200 + i, " ".join(middle)))
+    found = decontaminate.find_items(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 100) for i, _ in rows}
+
+
 def test_personal_data_spans(spark, empty):
     text = "😀 a.b@c.de_x@y.z.org 1.2.3.4.5.6.7.8 300.1.1.1 or 4111 1111 1111 1111, +1 (555) 010-9999 or 12345678901234"
     rows = ODD + [(20, text), (21, "9" * 50000 + "a@b"), (22, "a" * 50000)]
