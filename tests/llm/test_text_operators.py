@@ -204,6 +204,34 @@ def test_benchmark_items_cut_or_changed_at_both_ends_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 100) for i, _ in rows}
 
 
+def test_benchmark_items_match_an_exhaustive_search_at_the_edit_limit(spark):
+    rng = random.Random(17)
+    items = [(i, words(rng, rng.randint(3, 59))) for i in range(80)]
+    rows = []
+    for i in range(240):
+        own = items[i % 80][1].split()
+        for _ in range(len(own) // 5 + (i % 5 == 0)):
+            at = rng.randrange(len(own))
+            own[at:at + rng.randint(0, 1)] = rng.choice([[], ["zzz"], [words(rng, 1)]])
+        rows.append((i, f"{words(rng, 40)} {' '.join(own)} {words(rng, 40)}"))
+
+    def fewest(item, text):
+        row = np.zeros(len(text) + 1, int)
+        for n, word in enumerate(item, 1):
+            last, row = row, np.full(len(text) + 1, n)
+            for j, other in enumerate(text, 1):
+                row[j] = min(last[j - 1] + (word != other), last[j] + 1, row[j - 1] + 1)
+        return row.min()
+
+    found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_items(
+        spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    for i, text in rows:
+        for item in {i % 80, (i + 1) % 80}:
+            own = items[item][1].split()
+            edits = fewest(own, text.split())
+            assert found.get((i, item)) == (edits if edits <= len(own) // 5 else None)
+
+
 def test_personal_data_spans(spark, empty):
     text = "😀 a.b@c.de_x@y.z.org 1.2.3.4.5.6.7.8 300.1.1.1 or 4111 1111 1111 1111, +1 (555) 010-9999 or 12345678901234"
     rows = ODD + [(20, text), (21, "9" * 50000 + "a@b"), (22, "a" * 50000)]
