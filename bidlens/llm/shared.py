@@ -36,6 +36,7 @@ class SharedArrays:
         spark.sparkContext.addFile(path)
 
     def open(self) -> dict[str, np.ndarray]:
-        mapped = np.memmap(SparkFiles.get(self.name), np.uint8, "r")
+        filled = any(size for _, _, size in self.parts.values())  # empty files cannot be mapped
+        mapped = np.memmap(SparkFiles.get(self.name), np.uint8, "r") if filled else np.empty(0, np.uint8)
         return {key: mapped[at:at + size * np.dtype(kind).itemsize].view(kind)
                 for key, (at, kind, size) in self.parts.items()}

@@ -303,6 +303,29 @@ def test_context_tree_is_a_distribution():
     assert np.allclose(table.sum(axis=1), 1, atol=1e-4)
 
 
+def test_predictions_after_long_contexts_are_a_distribution():
+    rng = np.random.default_rng(2)
+    grams = np.unique(rng.integers(97, 100, (3000, modelling.REACH + 1)) @ (1 << 8 * np.arange(modelling.REACH + 1)))
+    for context in [*(grams[:20] >> 8), 0, grams[0] >> 8 ^ 1]:
+        wanted = (context << 8) + np.arange(256)
+        chances = modelling.gram_chances(grams, np.full(len(grams), 3), wanted, np.full(256, 1 / 256))
+        assert np.isclose((10 ** chances).sum(), 1, atol=1e-4)
+
+
+@pytest.mark.parametrize("common", [1 << 22, 50])
+def test_long_contexts_of_real_bytes_count(spark, monkeypatch, common):
+    monkeypatch.setattr(modelling, "COMMON_GRAMS", common)
+    # Made-up texts: what follows depends on a digit, an accent or a letter several bytes back.
+    pairs = [("7-- ", "x"), ("8-- ", "y"), ("é ", "x"), ("è ", "y"), ("kabbb", "x"), ("labbb", "y")]
+    rows = [(i, a + b) for i, (a, b) in enumerate(pairs * 40)]
+    rows += [(1000 + i, a + b) for i, (a, b) in enumerate(pairs)]
+    rows += [(2000 + i, a + ("y" if b == "x" else "x")) for i, (a, b) in enumerate(pairs)]
+    got = {r.doc_id: r.score for r in modelling.score_texts(
+        spark.createDataFrame(rows, DOCS), F.col("doc_id") < 1000).collect()}
+    assert len(got) == len(rows)
+    assert all(got[1000 + i] > got[2000 + i] + 1 for i in range(len(pairs)))
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
