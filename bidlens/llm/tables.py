@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import (bpe, decontaminate, language, modelling, neardup, neighbours, private, sharding,
-                         toxicity)
+from bidlens.llm import (bpe, decontaminate, language, linededup, manifest, modelling, neardup, neighbours,
+                         private, sharding, toxicity, whitening)
 from bidlens.llm.text import fold_of
 from bidlens.sources.tables import table_path
 
@@ -93,3 +93,47 @@ def document_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the stretch that holds it."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
     return decontaminate.find_items(_documents(spark, tables_dir), items)
+
+
+def document_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, those dropped because other documents hold them, and a digest of the rest."""
+    kept = linededup.drop_shared_lines(_documents(spark, tables_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents by language, checked against a copy in which every seventh or so
+    claims one character more than it has.
+
+    A row is verified when its claimed values lead to the manifest's root again.
+    """
+    def digest(n_chars):
+        return manifest.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang")), n_chars, F.col("text"))
+
+    tampered = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaf = digest(F.col("n_chars"))
+    leaves = _documents(spark, tables_dir).select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("key"), leaf.alias("digest"),
+        F.when(tampered, digest(F.col("n_chars") + 1)).alias("claimed"))
+    proved = manifest.prove_rows(manifest.build_manifest(leaves))
+    group_root = manifest.folded(F.coalesce("claimed", "digest"), F.col("rank"), F.col("proof"))
+    root = manifest.folded(group_root, F.col("group_rank"), F.col("group_proof"))
+    return proved.select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), F.col("group_root").alias("subroot"), "root",
+        F.sha2(F.concat(F.array_join("proof", ""), F.array_join("group_proof", "")).cast("binary"), 256)
+        .alias("proof_sha256"), root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_components(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding along the first principal components of all, each scaled to variance one."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings")) \
+        .where(whitening.is_complete(F.col("embedding"))).select("vec_id", F.transform(
+            "embedding", lambda x: F.floor(x.cast("double") * 64).cast("bigint") + 1_000_000).alias("point"))
+    model = whitening.fit_whitening(vectors, "point", components)
+    rows = whitening.whiten(vectors, "point", model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"),
+                       "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+                       F.lit(model.identity_error).alias("identity_error"))
