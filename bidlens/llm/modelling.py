@@ -32,7 +32,8 @@ CELLS = CLASSES ** DEPTH * 256
 REACH = 6
 COMMON_WORDS = 1 << 18
 COMMON_GRAMS = 1 << 22
-GRAMS_AT_ONCE = 1 << 24
+GRAMS_AT_ONCE = 3 << 22
+GRAMS_PER_BATCH = 1 << 18
 GRAMS_PER_GROUP = 50_000
 GRAM, WORD, TEXT = range(3)
 
@@ -95,12 +96,15 @@ def _count(batches):
 
     def counted(grams):
         grams.sort()
-        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.empty(0, np.int64)
-        for at in range(0, len(first), 100_000):
-            own = first[at:at + 100_001]
-            times = np.diff(own if len(own) > 100_000 else np.append(own, len(grams)))
+        start = 0
+        while start < len(grams):  # stretches that end where a gram's repetitions end
+            stop = int(np.searchsorted(grams, grams[min(start + GRAMS_PER_BATCH, len(grams)) - 1], side="right"))
+            part = grams[start:stop]
+            first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+            times = np.diff(np.append(first, len(part)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(times), GRAM)), pa.array(grams[own[:len(times)]]), pa.array(times)], schema)
+                [pa.array(np.full(len(times), GRAM)), pa.array(part[first]), pa.array(times)], schema)
+            start = stop
 
     for block in blocks(batches):
         data, ends = utf8(block.column("text"))
