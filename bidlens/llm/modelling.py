@@ -35,6 +35,7 @@ COMMON_GRAMS = 1 << 22
 GRAMS_AT_ONCE = 3 << 22
 GRAMS_PER_BATCH = 1 << 18
 GRAMS_PER_GROUP = 50_000
+TEXT_AT_ONCE = 1 << 19
 GRAM, WORD, TEXT = range(3)
 
 
@@ -106,7 +107,7 @@ def _count(batches):
                 [pa.array(np.full(len(times), GRAM)), pa.array(part[first]), pa.array(times)], schema)
             start = stop
 
-    for block in blocks(batches):
+    for block in blocks(batches, limit=TEXT_AT_ONCE):
         data, ends = utf8(block.column("text"))
         data = lower_ascii(data)
         grams, starts, stops = _grams(data, ends)
@@ -214,17 +215,20 @@ def gram_chances(grams: np.ndarray, times: np.ndarray, wanted: np.ndarray, chanc
 
 
 def _with_chances(grams: DataFrame, wanted: DataFrame, groups: int, shared: SharedArrays) -> DataFrame:
-    """``(key, value)``: the log10 probability of every wanted gram.  Grams meet by their three
-    nearest context bytes, below which they share no node."""
+    """``(key, value, weight)``: the log10 probability of every wanted gram, and the bits of its count.
+    Grams meet by their three nearest context bytes, below which they share no node."""
     def chances(rows):
         keys, times = np.asarray(rows["key"]), np.asarray(rows["times"])
         asked = keys[times == 0]
         value = gram_chances(keys[times > 0], times[times > 0], asked, 10 ** _top_values(asked, shared.open()))
-        return pa.table({"key": asked, "value": value})
+        order = np.lexsort((times, keys))  # a wanted gram's count follows it
+        keys, times = keys[order], times[order]
+        own = times[np.searchsorted(keys, asked, side="right") - 1]
+        return pa.table({"key": asked, "value": value, "weight": pa.array(np.frexp(own)[1].astype(np.int8))})
 
     group = F.pmod(F.xxhash64(F.shiftright("key", 8 * (REACH + 1 - DEPTH))), F.lit(groups))
     return grams.unionByName(wanted.select("key", F.lit(0).cast("bigint").alias("times"))) \
-        .groupBy(group.alias("part")).applyInArrow(chances, "key bigint, value double")
+        .groupBy(group.alias("part")).applyInArrow(chances, "key bigint, value double, weight tinyint")
 
 
 def _slots(grams: np.ndarray, count: int) -> np.ndarray:
@@ -237,13 +241,23 @@ def _known_values(grams: np.ndarray, a: dict[str, np.ndarray]) -> tuple[np.ndarr
     """The values of frequent grams (0 for others), and which grams are not among them."""
     at = a["slots"][_slots(grams, len(a["slots"]))]
     rest = np.flatnonzero(a["grams"][at] != grams)
+    rest = rest[np.argsort(grams[rest])]  # neighbouring searches then touch the same memory
     at[rest] = np.minimum(np.searchsorted(a["grams"], grams[rest]), len(a["grams"]) - 1)
     values = a["values"][at].astype(np.float64)
-    rest = rest[a["grams"][at[rest]] != grams[rest]]
+    rest = np.sort(rest[a["grams"][at[rest]] != grams[rest]])
     values[rest] = 0
     return values, rest
 
 
+def _slot_table(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Where each slot's gram stands in ``grams``; of several that share a slot, the heaviest."""
+    slots = np.zeros(1 << len(grams).bit_length(), np.int32)
+    for weight in np.unique(weights):
+        own = np.flatnonzero(weights == weight)
+        slots[_slots(grams[own], len(slots))] = own
+    return slots
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Scores every row of ``docs`` with models of the texts for which ``training`` holds.
 
@@ -277,23 +291,22 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     top = SharedArrays(spark, _packed(context_tree(cells)))
     del cells, seen
     frequent = _with_chances(grams, most_frequent(grams, COMMON_GRAMS), groups, top) \
-        .select("key", F.col("value").cast("float")).toArrow()
+        .select("key", F.col("value").cast("float"), "weight").toArrow()
     order = np.argsort(np.asarray(frequent["key"]))
     keys, values = np.asarray(frequent["key"])[order], np.asarray(frequent["value"])[order]
+    slots = _slot_table(keys, np.asarray(frequent["weight"])[order])
     common = most_frequent(words, COMMON_WORDS).toArrow()
     order = np.argsort(np.asarray(common["key"]))
     shared = SharedArrays(spark, {
-        "grams": keys, "values": values, "keys": np.asarray(common["key"])[order],
+        "grams": keys, "values": values, "slots": slots, "keys": np.asarray(common["key"])[order],
         "times": np.asarray(common["times"])[order]})
-    del frequent, keys, values
+    del frequent, keys, values, slots
     unit = float(tokens + distinct + 1)
     others = [c for c in docs.columns if c != "text"]
 
     def scores(batches):
         a = shared.open()
-        a["slots"] = np.zeros(1 << len(a["grams"]).bit_length(), np.int32)
-        a["slots"][_slots(a["grams"], len(a["slots"]))] = np.arange(len(a["grams"]))
-        for block in blocks(batches):
+        for block in blocks(batches, limit=TEXT_AT_ONCE):
             data, ends = utf8(block.column("text"))
             data = lower_ascii(data)
             grams, starts, stops = _grams(data, ends)
