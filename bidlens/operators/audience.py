@@ -22,11 +22,11 @@ def seconds_of(time: Column) -> Column:
     return F.when(valid, days * 86400 + hour * 3600 + minute * 60 + second)
 
 
-def _is_impression() -> Column:
+def is_impression() -> Column:
     return (F.col("requestmode") == 2) & (F.col("iseffective") == 1)
 
 
-def _is_click() -> Column:
+def is_click() -> Column:
     return (F.col("requestmode") == 3) & (F.col("iseffective") == 1)
 
 
@@ -72,9 +72,9 @@ def time_of(seconds: Column) -> Column:
 
 def reach_frequency(log: DataFrame) -> DataFrame:
     """Per advertiser, users by how often they saw its ads, and how many of them clicked."""
-    per_user = identified_events(log).where(F.col("user_id").isNotNull() & (_is_impression() | _is_click())) \
+    per_user = identified_events(log).where(F.col("user_id").isNotNull() & (is_impression() | is_click())) \
         .groupBy("advertisersid", "user_id").agg(
-            F.count_if(_is_impression()).alias("frequency"), F.count_if(_is_click()).alias("clicks"))
+            F.count_if(is_impression()).alias("frequency"), F.count_if(is_click()).alias("clicks"))
     return per_user.where("frequency > 0").groupBy("advertisersid", "frequency").agg(
         F.count(F.lit(1)).alias("users"), F.count_if(F.col("clicks") > 0).alias("clicking_users"))
 
@@ -98,10 +98,10 @@ def click_attribution(log: DataFrame) -> DataFrame:
     """
     events = identified_events(log).withColumn("at", seconds_of(F.col("requestdate"))) \
         .where("user_id is not null and at is not null")
-    shown = events.where(_is_impression() & F.col("advertisersid").isNotNull()) \
+    shown = events.where(is_impression() & F.col("advertisersid").isNotNull()) \
         .select("user_id", "advertisersid", "at").distinct() \
         .withColumn("sessionid", F.lit(None).cast("string")).withColumn("shown", F.col("at"))
-    clicks = events.where(_is_click()).select("user_id", "advertisersid", "at", "sessionid") \
+    clicks = events.where(is_click()).select("user_id", "advertisersid", "at", "sessionid") \
         .withColumn("shown", F.lit(None).cast("bigint"))
     order = Window.partitionBy("user_id", "advertisersid").orderBy("at") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)

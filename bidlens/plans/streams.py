@@ -15,6 +15,7 @@ from bidlens.operators.lookups import app_dictionary_entries
 from bidlens.plans.ingest import RETURNED
 from bidlens.session import new_work_dir
 from bidlens.sources.tables import read_app_dictionary_lines, table_path
+from bidlens.streaming import advertisers as AD
 from bidlens.streaming import jobs as S
 from bidlens.streaming.common import latest_per_key, stream_parquet
 
@@ -79,3 +80,18 @@ def stream_frequency_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.frequency_cap_stream(_log_stream(spark, tables_dir), f"{work}/changes", f"{work}/checkpoint")
     changes = spark.read.schema(S.CAP_CHANGES).parquet(f"{work}/changes")
     return latest_per_key(changes, ["day", "user_id", "advertisersid"])
+
+
+def stream_impression_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks within a day of an impression of the same advertiser, both arriving as streams."""
+    work = new_work_dir(spark, "stream-impression-clicks")
+    AD.impression_click_stream(_log_stream(spark, tables_dir), _log_stream(spark, tables_dir),
+                               f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_spend_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertisers whose charges stopped for a day or jumped within an hour."""
+    work = new_work_dir(spark, "stream-spend-alerts")
+    AD.spend_alert_stream(_log_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
+    return AD.current_alerts(spark, f"{work}/out")
