@@ -42,21 +42,38 @@ def _char(three: Column, three_shift: int, two: Column, two_shift: int) -> Colum
     return F.substring(F.lit(PAIR_CHARS), a * 4 + b + 1, 1)
 
 
-def geohash6(lat: Column, lon: Column) -> Column:
-    """Cell of numeric coordinates; null when NaN or outside [-90, 90] x [-180, 180].
+def _on_grid(lat: Column, lon: Column) -> Column:
+    return ~F.isnan(lat) & ~F.isnan(lon) & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+
+
+def cell_position(lat: Column, lon: Column) -> Column:
+    """``struct(x, y)``: the cell's column and row on the grid of all cells; null when a coordinate
+    is NaN or outside [-90, 90] x [-180, 180]."""
+    return F.when(_on_grid(lat, lon), F.struct(_index(lon, 360.0).alias("x"), _index(lat, 180.0).alias("y")))
+
+
+def cell_name(x: Column, y: Column) -> Column:
+    """The geohash of a cell by its column and row.
 
     Character 2k takes 3 longitude bits and 2 latitude bits, character 2k+1 the
     reverse, so each character is one lookup in ``PAIR_CHARS``; the expression stays
     small enough for whole-stage code generation.
     """
-    valid = (~F.isnan(lat) & ~F.isnan(lon) & lat.between(-90.0, 90.0)
-             & lon.between(-180.0, 180.0))
-    x, y = _index(lon, 360.0), _index(lat, 180.0)
     chars = []
     for k in range(3):
         chars.append(_char(x, 12 - 5 * k, y, 13 - 5 * k))
         chars.append(_char(y, 10 - 5 * k, x, 10 - 5 * k))
-    return F.when(valid, F.concat(*chars))
+    return F.concat(*chars)
+
+
+def cell_centre(x: Column, y: Column) -> tuple[Column, Column]:
+    """Latitude and longitude of a cell's middle."""
+    return (y + 0.5) * F.lit(180.0 / _CELLS) - 90, (x + 0.5) * F.lit(360.0 / _CELLS) - 180
+
+
+def geohash6(lat: Column, lon: Column) -> Column:
+    """Cell of numeric coordinates; null when NaN or outside [-90, 90] x [-180, 180]."""
+    return F.when(_on_grid(lat, lon), cell_name(_index(lon, 360.0), _index(lat, 180.0)))
 
 
 def geohash6_text(lat_text: Column, lon_text: Column) -> Column:

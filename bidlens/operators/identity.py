@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.identity import all_user_ids, is_identified, user_id
 from bidlens.functions.parsing import exact_time
 from bidlens.operators.lookups import (LOOKUP_ID, OWN_NAME, app_lookup_keys,
-                                       attach_app_name)
+                                       attach_app_name, broadcast_if_small)
 
 
 def identified_events(log: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def user_activity_summary(log: DataFrame, entries: DataFrame) -> DataFrame:
                                           _digits_of_time(exact_time(F.col("requestdate"))).alias("t")))
     per_app = keyed.groupBy("user_id", OWN_NAME, LOOKUP_ID).agg(
         F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last"))
-    named = attach_app_name(per_app, entries, "app")
+    named = attach_app_name(per_app, broadcast_if_small(entries), "app")
     return named.groupBy("user_id").agg(
         F.sum("n").cast("bigint").alias("events"),
         _time_of_digits(F.min("first")).alias("first_seen"),

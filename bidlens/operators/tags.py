@@ -152,6 +152,15 @@ def _look_up(tags: DataFrame, table: DataFrame, kind: str, key: str) -> DataFram
     return tags.join(table, wanted & (own == F.col(key)), "left")
 
 
+def session_keywords(log: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each kept keyword once for every session that holds it, over events with a user id."""
+    events = identified_events(log).where(F.col("user_id").isNotNull())
+    words = events.select("sessionid", F.explode(
+        F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1)).alias("word")) \
+        .where(F.length("word").between(3, 8))
+    return _drop_stop_words(words, stop_words).distinct()
+
+
 def keyword_counts(log: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Occurrences of each kept keyword over events with a user id."""
     events = identified_events(log).where(F.col("user_id").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import geo as G
 from bidlens.operators import replies as RP
+from bidlens.operators import nearby as N
 from bidlens.operators.lookups import app_dictionary_entries
 from bidlens.operators.tags import user_tag_weights
 from bidlens.session import new_work_dir
@@ -94,3 +95,8 @@ def area_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                             table_path(tables_dir, "area_cells"),
                             table_path(tables_dir, "geo_replies"),
                             new_work_dir(spark, "area-table"))
+
+
+def nearby_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored replies within 500 m of the centre of each cell that holds an event."""
+    return N.nearby_replies(_log(spark, tables_dir), _replies(spark, tables_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.identity import all_user_ids, is_identified
 from bidlens.operators import graph as GR
+from bidlens.operators import link_measures as LM
 from bidlens.operators.lookups import app_dictionary_entries
 from bidlens.operators.tags import user_tag_weights
 from bidlens.session import checkpoint_root
@@ -74,3 +75,13 @@ def unified_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = device_identity_components(log)
     joined = weights.join(groups, weights["user_id"] == groups["device_key"], "inner")
     return joined.groupBy("group_key", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+
+
+def link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The importance of every vertex of the link graph; all ranks together make 1."""
+    return LM.link_rank(*_graph(spark, tables_dir))
+
+
+def link_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs of each vertex's neighbours are linked as well."""
+    return LM.link_triangles(*_graph(spark, tables_dir))
