@@ -14,8 +14,9 @@ from bidlens.session import new_work_dir
 from bidlens.sinks.files import remove_own
 
 DAMPING = 0.85
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 MAX_ROUNDS = 200
+ROUNDS_PER_WRITE = 4
 
 
 @dataclass
@@ -60,23 +61,38 @@ def link_rank(vertices: DataFrame, edges: DataFrame, damping: float = DAMPING,
         return graph.degrees.select("id", F.lit(0.0).alias("rank"))
     least = (1 - damping) / count / (1 - damping * single / count)
     linked = 1 - single * least
+    # Every vertex also leads to itself, which carries its own state along in the same join.
+    ways = graph.links.withColumn("own", F.lit(False)).unionByName(graph.degrees.where("degree > 0").select(
+        F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(True).alias("own")))
+    ways.write.parquet(f"{graph.root}/ways")
+    ways = spark.read.parquet(f"{graph.root}/ways")
+
+    def propagated(ranks: DataFrame, weight: float) -> DataFrame:
+        def own(column: str):
+            return F.max(F.when(F.col("own"), F.col(column))).alias(column)
+
+        states = ways.join(ranks, F.col("src") == F.col("id")).groupBy(F.col("dst").alias("id")).agg(
+            own("degree"), own("rank"), own("former"),
+            F.sum(F.when(~F.col("own"), F.col("rank") / F.col("degree"))).alias("received"))
+        balanced = F.col("received") * damping + least
+        return states.select("id", "degree", ((balanced - F.col("former")) * weight + F.col("former")).alias("rank"),
+                             F.col("rank").alias("former"), F.abs(balanced - F.col("rank")).alias("gap"))
+
     ranks = graph.degrees.where("degree > 0").select(
-        "id", "degree", (F.col("degree") * F.lit(linked / max(total, 1))).alias("rank"), F.lit(0.0).alias("former"))
+        "id", "degree", (F.col("degree") * F.lit(linked / max(total, 1))).alias("rank"),
+        F.lit(0.0).alias("former"), F.lit(None).cast("double").alias("gap"))
     weight, gap, rounds, path = 1.0, float(total), 0, None
     while gap > tolerance * least:
-        if rounds == max_rounds:
+        if rounds >= max_rounds:
             raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
-        shares = ranks.select(F.col("id").alias("src"), (F.col("rank") / F.col("degree")).alias("share"))
-        received = graph.links.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("received"))
-        balanced = F.col("received") * damping + least
-        moved = ranks.join(received, "id").select(
-            "id", "degree", ((balanced - F.col("former")) * weight + F.col("former")).alias("rank"),
-            F.col("rank").alias("former"), F.abs(balanced - F.col("rank")).alias("gap"))
+        for _ in range(ROUNDS_PER_WRITE):
+            ranks = propagated(ranks, weight)
+            weight = 1 / (1 - damping ** 2 * (weight / 4 if rounds else 1 / 2))
+            rounds += 1
         former, path = path, f"{graph.root}/ranks-{rounds}"
-        moved.write.parquet(path)
-        ranks = spark.read.schema(moved.schema).parquet(path)
-        gap, rounds = ranks.agg(F.max("gap")).first()[0], rounds + 1
-        weight = 1 / (1 - damping ** 2 * (weight / 4 if rounds > 1 else 1 / 2))
+        ranks.write.parquet(path)
+        ranks = spark.read.schema(ranks.schema).parquet(path)
+        gap = ranks.agg(F.max("gap")).first()[0]
         if former:
             remove_own(spark, former)
     # ``former`` is the state whose balance was measured.

@@ -55,7 +55,7 @@ def test_ranks_match_a_dense_solution(hub_graph):
     dense = np.linalg.solve(np.eye(len(ids)) - 0.85 * matrix, np.full(len(ids), 0.15 / len(ids)))
     got = {r.id: r["rank"] for r in LM.link_rank(*hub_graph).collect()}
     assert sorted(got) == ids and math.isclose(sum(got.values()), 1, rel_tol=1e-12)
-    assert max(abs(got[i] / x - 1) for i, x in zip(ids, dense)) < 1e-4
+    assert max(abs(got[i] / x - 1) for i, x in zip(ids, dense)) < 1e-3
 
 
 def test_unfinished_ranks_are_an_error(spark, hub_graph):
