@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders right below a folder (none when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Writes (or replaces) one small marker file."""
     fs, p = _fs_path(spark, path)

@@ -21,7 +21,8 @@ from bidlens.operators.lookups import resolve_app_name
 from bidlens.operators.profiles import render_profiles
 from bidlens.operators.replies import poi_rows
 from bidlens.operators.tags import event_tags, merge_tag_weights
-from bidlens.sinks.profile_store import upsert_day
+from bidlens.sinks.files import exists
+from bidlens.sinks.profile_store import add_profiles, upsert_day
 from bidlens.streaming.common import BATCH_COL, append_changes, latest_per_key, run_until_caught_up
 
 
@@ -110,27 +111,43 @@ def hourly_funnel_stream(log: DataFrame, output_path: str, checkpoint: str,
     run_until_caught_up(writer, output_path)
 
 
+WEIGHT_CHANGES = f"user_id string, tag string, weight bigint, bucket int, {BATCH_COL} bigint"
+USER_BUCKETS = 256
+MAX_VERSIONS = 100
+
+
 def profile_upsert_stream(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
                           store_path: str, day: str, checkpoint: str) -> None:
     """Keeps the day's profiles in the store current as events arrive.
 
     Spark's own aggregation state holds the weight of every (user, tag).  Each batch appends
-    the weights it changed to a change log beside that state, then upserts the profiles of the
-    users it touched, rendered from their latest weights.  The store so equals the daily job
-    over all rows seen; a replayed batch repeats the same changes and the same upsert.
+    the weights it changed to a change log beside that state, divided into buckets of users, and
+    reads only the buckets of the users it touched to render their profiles.  These are added to
+    the store as a new version, so a batch never rewrites the day; every ``MAX_VERSIONS`` batches
+    the versions are made part of it.  The store so equals the daily job over all rows seen; a
+    replayed batch repeats the same changes and the same upsert.
     """
     changes_path = f"{checkpoint}/tag-weights"
-    append = append_changes(changes_path)
-    weights = merge_tag_weights(event_tags(log, entries, stop_words))
+    weights = merge_tag_weights(event_tags(log, entries, stop_words)) \
+        .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append(batch, batch_id)
-        changes = spark.read.schema(f"user_id string, tag string, weight bigint, {BATCH_COL} bigint") \
-            .parquet(changes_path)
-        touched = changes.where(F.col(BATCH_COL) == batch_id).select("user_id").distinct()
-        latest = latest_per_key(changes.join(touched, "user_id", "left_semi"), ["user_id", "tag"])
-        upsert_day(spark, render_profiles(latest), store_path, day)
+        # One task for each bucket, and with it one file; a repeated batch replaces its own.
+        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).repartition("bucket").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL, "bucket").parquet(changes_path)
+        changes = spark.read.schema(WEIGHT_CHANGES).parquet(changes_path).where(F.col(BATCH_COL) <= batch_id)
+        new = changes.where(F.col(BATCH_COL) == batch_id)
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        near = changes.where(F.col("bucket").isin(buckets)).drop("bucket")
+        latest = latest_per_key(near.join(new.select("user_id").distinct(), "user_id", "left_semi"), ["user_id", "tag"])
+        profiles = render_profiles(latest)
+        if not exists(spark, store_path):
+            upsert_day(spark, profiles, store_path, day)
+        elif add_profiles(spark, profiles, store_path, day) >= MAX_VERSIONS:
+            upsert_day(spark, profiles.limit(0), store_path, day)
 
     writer = (weights.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(upsert))

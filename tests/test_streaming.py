@@ -149,6 +149,34 @@ def test_profile_stream_accumulates(spark, sf0001, scratch):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_small_late_batch_costs_what_it_holds(spark, scratch, monkeypatch):
+    """Two users on a busy day: the second batch touches one of them only."""
+    from bidlens.sinks.profile_store import read_store
+    from tests.test_audience import event, log_of
+    entries = spark.createDataFrame([], "appid string, appname string, line_no bigint")
+    stop, src, ck, store = spark.createDataFrame([], "word string"), scratch + "/src", scratch + "/ck", scratch + "/store"
+    wanted = {"a": 3, "b": 1}
+    for i, users in enumerate(["ab", "a", "a"]):
+        log_of(spark, [event(u, "01 10:00:00", appname="App", keywords="word") for u in users]).coalesce(1).write.parquet(f"{src}/batch-{i}")
+        S.profile_upsert_stream(_stream(spark, src, LOG_SCHEMA), entries, stop, store, "20260301", ck)
+        day_files = {f: os.stat(f"{store}/day=20260301/{f}").st_mtime_ns for f in os.listdir(f"{store}/day=20260301")}
+        if i == 0:
+            first = day_files
+        assert day_files == first
+        # The other user's bucket is neither written nor, as partitions are pruned by bucket, read.
+        assert len([d for d in os.listdir(f"{ck}/tag-weights/batch_id={i}") if d.startswith("bucket=")]) == len(users)
+
+    def counts():
+        return {r.user_id[4:]: int(r.tags.split("(App,")[1].split(")")[0]) for r in read_store(spark, store).collect()}
+
+    assert counts() == wanted
+    monkeypatch.setattr(S, "MAX_VERSIONS", 1)
+    log_of(spark, [event("b", "01 11:00:00", appname="App")]).coalesce(1).write.parquet(f"{src}/batch-3")
+    S.profile_upsert_stream(_stream(spark, src, LOG_SCHEMA), entries, stop, store, "20260301", ck)
+    assert counts() == {"a": 3, "b": 2}
+    assert spark.read.parquet(store).where("tags like '%(App,3)%' or tags like '%(App,2)%'").count() == 2
+
+
 def test_frequency_cap_restarts(spark, sf001, scratch):
     log, staged = _log_files(spark, sf001, scratch)
     src, ck, changes = scratch + "/src", scratch + "/ck", scratch + "/changes"
