@@ -251,7 +251,7 @@ def _known_values(grams: np.ndarray, a: dict[str, np.ndarray]) -> tuple[np.ndarr
 
 def _slot_table(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Where each slot's gram stands in ``grams``; of several that share a slot, the heaviest."""
-    slots = np.zeros(1 << len(grams).bit_length(), np.int32)
+    slots = np.zeros(1 << max(0, len(grams) - 1).bit_length(), np.int32)
     for weight in np.unique(weights):
         own = np.flatnonzero(weights == weight)
         slots[_slots(grams[own], len(slots))] = own
@@ -274,7 +274,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counted = docs.where(training).select("text").mapInArrow(_count, "kind bigint, key bigint, times bigint") \
         .groupBy("kind", "key").agg(F.sum("times").alias("times"))
     path = new_work_dir(spark, "counts")  # columns take far less room than a checkpoint's rows
-    counted.write.parquet(path)
+    counted.write.option("compression", "zstd").parquet(path)
     counted = spark.read.schema(counted.schema).parquet(path)
     words = counted.where(F.col("kind") == WORD).select("key", "times")
     sizes = {r["kind"]: r for r in counted.groupBy("kind").agg(
