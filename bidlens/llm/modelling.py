@@ -252,9 +252,8 @@ def _known_values(grams: np.ndarray, a: dict[str, np.ndarray]) -> tuple[np.ndarr
 def _slot_table(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Where each slot's gram stands in ``grams``; of several that share a slot, the heaviest."""
     slots = np.zeros(1 << max(0, len(grams) - 1).bit_length(), np.int32)
-    for weight in np.unique(weights):
-        own = np.flatnonzero(weights == weight)
-        slots[_slots(grams[own], len(slots))] = own
+    order = np.argsort(weights, kind="stable")
+    slots[_slots(grams[order], len(slots))] = order
     return slots
 
 
@@ -294,18 +293,19 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         .select("key", F.col("value").cast("float"), "weight").toArrow()
     order = np.argsort(np.asarray(frequent["key"]))
     keys, values = np.asarray(frequent["key"])[order], np.asarray(frequent["value"])[order]
-    slots = _slot_table(keys, np.asarray(frequent["weight"])[order])
+    weights = np.asarray(frequent["weight"])[order]
     common = most_frequent(words, COMMON_WORDS).toArrow()
     order = np.argsort(np.asarray(common["key"]))
     shared = SharedArrays(spark, {
-        "grams": keys, "values": values, "slots": slots, "keys": np.asarray(common["key"])[order],
+        "grams": keys, "values": values, "weights": weights, "keys": np.asarray(common["key"])[order],
         "times": np.asarray(common["times"])[order]})
-    del frequent, keys, values, slots
+    del frequent, keys, values, weights
     unit = float(tokens + distinct + 1)
     others = [c for c in docs.columns if c != "text"]
 
     def scores(batches):
         a = shared.open()
+        a["slots"] = _slot_table(a["grams"], a["weights"])
         for block in blocks(batches, limit=TEXT_AT_ONCE):
             data, ends = utf8(block.column("text"))
             data = lower_ascii(data)
