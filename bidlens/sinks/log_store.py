@@ -34,24 +34,41 @@ def read_log_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(store_path)
 
 
-def append_to_log_store(batch: DataFrame, store_path: str) -> DataFrame:
-    """Adds the rows of ``batch`` that the store lacks; ``(day, stored_rows, added_rows)``.
+def _row_hash() -> Column:
+    """A hash of all columns; equal rows have equal ones."""
+    return F.xxhash64(*(F.col(f.name) + 0.0 if f.dataType == T.DoubleType() else F.col(f.name) for f in LOG_SCHEMA))
+
 
-    Rows are equal when all 85 columns are, with null equal to null and NaN to NaN; equal rows
-    of the batch are added once.  Only stored days that the batch names are compared.
+def rows_to_add(batch: DataFrame, store_path: str) -> DataFrame:
+    """The distinct rows of ``batch`` that the store lacks.
+
+    Rows are equal when all 85 columns are, with null equal to null and NaN to NaN.  Only stored days
+    that the batch names are read.  Stored rows meet the batch as hashes; just those whose hash
+    occurs in it are compared in full.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
+    new = batch.select(*LOG_COLUMNS).distinct().withColumn("_hash", _row_hash()).checkpoint()
+    days = new.select(F.coalesce(request_day(), F.lit("")).alias("_day")).distinct()
+    stored = read_log_store(spark, store_path).join(days, F.coalesce(DAY, F.lit("")) == F.col("_day"), "left_semi") \
+        .withColumn("_hash", _row_hash())
+    known = new.select("_hash").distinct().join(stored.select("_hash"), "_hash", "left_semi").checkpoint()
+    alike = new.join(known, "_hash", "left_semi").select(*LOG_COLUMNS) \
+        .subtract(stored.join(known, "_hash", "left_semi").select(*LOG_COLUMNS))
+    return new.join(known, "_hash", "left_anti").select(*LOG_COLUMNS).unionByName(alike)
+
+
+def append_to_log_store(batch: DataFrame, store_path: str) -> DataFrame:
+    """Adds the rows of ``batch`` that the store lacks; ``(day, stored_rows, added_rows)``."""
+    spark = batch.sparkSession
+    checkpoint_root(spark)
 
     def counts(name: str) -> DataFrame:
         return read_log_store(spark, store_path).groupBy(F.col(DAY).alias("day")) \
             .agg(F.count(F.lit(1)).alias(name))
 
     before = counts("stored_rows").checkpoint()
-    day = F.coalesce(DAY, F.lit(""))
-    days = batch.select(F.coalesce(request_day(), F.lit("")).alias("_day")).distinct()
-    stored = read_log_store(spark, store_path).join(days, day == F.col("_day"), "left_semi")
-    write_log_store(batch.select(*LOG_COLUMNS).subtract(stored.select(*LOG_COLUMNS)), store_path, "append")
+    write_log_store(rows_to_add(batch, store_path), store_path, "append")
     old = before.select(F.col("day").alias("_day"), "stored_rows")
     known = F.coalesce("stored_rows", F.lit(0)).cast("bigint")
     return counts("rows").join(old, F.col("day").eqNullSafe(F.col("_day")), "left") \
