@@ -25,8 +25,7 @@ def parse_body(body: Column) -> Column:
     is_object_text = trimmed.startswith("{") & trimmed.endswith("}")
     listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))), "$", "array<variant>")
     member = F.try_parse_json(F.concat(F.lit('{"body":'), trimmed, F.lit("}")))
-    return F.when(is_object_text & (F.size(listed) == 1) & member.isNotNull(),
-                  F.try_parse_json(body))
+    return F.when(is_object_text & (F.size(listed) == 1) & member.isNotNull(), F.get(listed, F.lit(0)))
 
 
 def status(reply: Column) -> Column:
