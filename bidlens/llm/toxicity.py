@@ -24,16 +24,23 @@ BITS = 20
 SMOOTHING = 1.0
 SAMPLE = 3000
 BATCH = 128
+CUT = 0.7  # texts that score this or more are called toxic
+FOLDS = 4
+ALARM_COST = 5
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
-                 epochs: int = 8) -> tuple[np.ndarray, float]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, epochs: int = 8,
+                 cut: float = CUT) -> tuple[np.ndarray, float]:
     """Learns ``(weights, bias)`` from ``labels(doc_id, toxic)`` and the texts in ``docs``.
 
     At most ``sample`` labelled documents are used, balanced between the two labels; their
     whole texts are read.  Null labels are left out; a document labelled twice counts as
     toxic if either label says so.  With no labelled text, or one label only, the model
     gives every text that label's share (0.5 with none).
+
+    Scores are placed so that ``cut`` parts toxic texts from others: few toxic labels would
+    otherwise leave every score low.  Where to part them is read from texts that the scoring
+    model had not seen, each part of the sample being scored by a model of the other parts.
     """
     ship_package(docs.sparkSession)
     chosen = balanced_sample(labels, "doc_id", "toxic", sample)
@@ -43,25 +50,60 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     if not len(y) or y.min() == y.max():
         share = y.mean() if len(y) else 0.5
         return np.zeros(1 << BITS, np.float32), float(np.log((share + 1e-3) / (1.001 - share)))
+    weights, bias = _train(rows, y, [(0, len(y))], epochs)
+    parting = _parting(_unseen_logits(rows, y, epochs), y)
+    return weights, float(bias - parting + np.log(cut / (1 - cut)))
+
+
+def _unseen_logits(rows: SparseRows, y: np.ndarray, epochs: int) -> np.ndarray:
+    """Each text's logit from a model that was trained without its part of the sample."""
+    found = np.zeros(len(y))
+    bounds = np.linspace(0, len(y), FOLDS + 1).astype(int)
+    for first, last in zip(bounds, bounds[1:]):
+        weights, bias = _train(rows, y, [(0, first), (last, len(y))], epochs)
+        for i in range(first, last):
+            own = slice(rows.starts[i], rows.starts[i + 1])
+            found[i] = bias + rows.shares[own] @ weights[rows.buckets[own]]
+    return found
+
+
+def _parting(logits: np.ndarray, y: np.ndarray) -> float:
+    """The logit from which on texts are best called toxic, a false alarm costing ``ALARM_COST``
+    times a miss (both as shares of their label); midway between the two texts it parts."""
+    order = np.argsort(logits, kind="stable")
+    z, toxic = logits[order], y[order]
+    missed = np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum()
+    alarms = 1 - np.concatenate([[0], np.cumsum(1 - toxic)]) / (1 - toxic).sum()
+    edges = np.concatenate([[z[0] - 1], (z[1:] + z[:-1]) / 2, [z[-1] + 1]])
+    cost = missed + ALARM_COST * alarms
+    return float(np.median(edges[cost <= cost.min() + 1e-9]))
+
+
+def _train(rows: SparseRows, y: np.ndarray, parts: list[tuple[int, int]],
+           epochs: int) -> tuple[np.ndarray, float]:
+    """``(weights, bias)`` from the rows within ``parts``."""
     present = np.full((2, 1 << BITS), SMOOTHING)
-    for side, start, stop in zip(y.astype(int), rows.starts, rows.starts[1:]):
-        present[side, rows.buckets[start:stop]] += 1
-    sizes = [(y == side).sum() + SMOOTHING for side in (0, 1)]
+    sizes = np.full(2, SMOOTHING)
+    for first, last in parts:
+        for i in range(first, last):
+            present[int(y[i]), rows.buckets[rows.starts[i]:rows.starts[i + 1]]] += 1
+            sizes[int(y[i])] += 1
     ratio = np.log(present[1] / sizes[1]) - np.log(present[0] / sizes[0])
-    return _logistic(rows, y, ratio, epochs)
+    return _logistic(rows, y, parts, ratio, epochs)
 
 
-def _logistic(rows, y, ratio, epochs):
+def _logistic(rows, y, parts, ratio, epochs):
     """Adam over batches of documents; every weight starts from the plain ratio."""
-    sums = [rows.shares[s:e] @ ratio[rows.buckets[s:e]] for s, e in zip(rows.starts, rows.starts[1:])]
+    sums = [rows.shares[s:e] @ ratio[rows.buckets[s:e]] for a, b in parts
+            for s, e in zip(rows.starts[a:b], rows.starts[a + 1:b + 1])]
     gain = 1.0 / max(1e-6, np.std(sums))
     scale = (ratio * gain).astype(np.float32)
     w, b = np.ones(len(ratio)), 0.0
     m, v, mb, vb, step = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0, 0
+    batches = [(at, min(at + BATCH, stop)) for start, stop in parts for at in range(start, stop, BATCH)]
     for epoch in range(epochs):
         rate = 0.5 * (1 - epoch / epochs)
-        for first in range(0, len(y), BATCH):
-            last = min(first + BATCH, len(y))
+        for first, last in batches:
             own = slice(rows.starts[first], rows.starts[last])
             idx = rows.buckets[own]
             x = rows.shares[own] * scale[idx]

@@ -52,6 +52,29 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.toxicity >= 0.7) == bool(r.toxic) for r in got]) > 0.95
 
 
+def test_few_toxic_labels_still_reach_the_cut(spark):
+    rng = random.Random(4)
+    rude = ["blorgface", "snivelwort", "grumbag"]
+    rows = []
+    for i in range(600):
+        text = words(rng, 40).split()
+        if i % 12 == 0:
+            text[::8] = [rng.choice(rude) for _ in text[::8]]
+        rows.append((i, " ".join(text), int(i % 12 == 0)))
+    docs = spark.createDataFrame(rows, DOCS + ", toxic int")
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 300").select("doc_id", "toxic"))
+    got = toxicity.toxicity_scores(docs, model).where("doc_id >= 300").collect()
+    caught = [r.toxicity >= 0.7 for r in got if r.toxic]
+    alarms = [r.toxicity >= 0.7 for r in got if not r.toxic]
+    assert np.mean(caught) >= 0.9 and np.mean(alarms) <= 0.02
+
+
+def test_parting_lies_between_both_kinds_of_text():
+    assert toxicity._parting(np.array([-3.0, -2.0, 1.0, 2.0]), np.array([0.0, 0.0, 1.0, 1.0])) == -0.5
+    many = np.concatenate([np.arange(100.0), [99.5, 200.0]])  # one toxic text lies among the others
+    assert 99.5 <= toxicity._parting(many, np.concatenate([np.zeros(100), [0.0, 1.0]])) <= 200
+
+
 def test_toxicity_without_labels_or_texts(odd, empty, spark):
     model = toxicity.fit_toxicity(odd, spark.createDataFrame([(1, None)], "doc_id bigint, toxic int"))
     assert {round(r.toxicity, 3) for r in toxicity.toxicity_scores(odd, model).collect()} == {0.5}
