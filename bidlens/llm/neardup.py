@@ -210,6 +210,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, distance: int = DISTA
         .withColumnRenamed("id", "fingerprint")
     grouped = firsts.join(groups, "fingerprint", "left") \
         .withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored, so that adaptive execution can split a large group in the join.
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id")).checkpoint()
     labels = grouped.join(smallest, "component").select("fingerprint", "component_id").checkpoint()
     return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")

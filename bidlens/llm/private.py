@@ -126,7 +126,7 @@ def disclosing_terms(docs: DataFrame, reach: int = REACH, min_contexts: int = MI
     checkpoint_root(docs.sparkSession)
     seen = seen.checkpoint()
     contexts = seen.groupBy("entity").agg(F.count(F.lit(1)).alias("contexts")) \
-        .where(F.col("contexts") >= min_contexts)
+        .where(F.col("contexts") >= min_contexts).checkpoint()  # lets the join split a common entity
     together = seen.join(contexts, "entity").select(
         "entity", "contexts", F.explode(_terms(F.col("around"))).alias("term")) \
         .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), F.max("contexts").alias("contexts")) \
