@@ -114,8 +114,9 @@ def event_tags(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
 
 
 def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
-                     keyword_prefix: str = "", area_cells: DataFrame | None = None) -> DataFrame:
-    """Summed tag weights per ``(user_id, tag)``.
+                     keyword_prefix: str = "", area_cells: DataFrame | None = None,
+                     user: str | None = None) -> DataFrame:
+    """Summed tag weights per ``(user_id, tag)``; ``user`` names a column to use as the user id.
 
     App tags whose own name is blank carry the app id and are merged per (user, app id) first,
     so only that small aggregate meets the dictionary.  With ``area_cells``, an event's geohash
@@ -123,6 +124,8 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
     their business areas; cells without areas give no tag.
     """
     events = identified_events(log).where(F.col("user_id").isNotNull())
+    if user is not None:
+        events = events.withColumn("user_id", F.col(user))
     own = F.when(is_not_blank(F.col("appname")), F.col("appname"))
     events = events.withColumn("_needs_lookup", own.isNull() & F.col("appid").isNotNull())
     cell = None if area_cells is None else F.array(geohash6_text(F.col("lat"), F.col("long")))
