@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.operators import audience as A
 from bidlens.operators import bidding as B
 from bidlens.operators import carryover as C
+from bidlens.operators.expansion import audience_expansion as most_alike
 from bidlens.operators.lookups import app_dictionary_entries
 from bidlens.operators.paths import slot_removal_effect as removal_effect
 from bidlens.operators.patterns import app_sequences as frequent_sequences
 from bidlens.operators.patterns import keyword_rules as frequent_keywords
 from bidlens.operators.reports import query_log
+from bidlens.operators.tags import user_tag_weights
 from bidlens.session import new_work_dir
 from bidlens.sources.tables import (read_ad_log, read_app_dictionary_lines, read_stop_words,
                                     table_path)
@@ -81,3 +83,10 @@ def app_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders in which many users move from app to app."""
     entries = app_dictionary_entries(read_app_dictionary_lines(spark, table_path(tables_dir, "app_dictionary")))
     return frequent_sequences(_log(spark, tables_dir), entries)
+
+
+def audience_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who never clicked an advertiser's ads but resemble those who did."""
+    log = _log(spark, tables_dir)
+    entries = app_dictionary_entries(read_app_dictionary_lines(spark, table_path(tables_dir, "app_dictionary")))
+    return most_alike(log, user_tag_weights(log, entries, read_stop_words(spark, table_path(tables_dir, "stop_words"))))

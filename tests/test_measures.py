@@ -13,6 +13,7 @@ from bidlens.operators import link_measures as LM
 from bidlens.operators import patterns
 from bidlens.operators.audience import seconds_of
 from bidlens.operators.carryover import audience_carryover, daily_audiences
+from bidlens.operators.expansion import audience_expansion
 from bidlens.operators.identity import identified_events
 from bidlens.operators.lookups import app_dictionary_entries, resolve_app_name
 from bidlens.operators.nearby import nearby_replies
@@ -224,3 +225,48 @@ def test_app_sequences_match_brute_force(spark, sf0001):
         want |= {s: counts[s] for s in level}
     got = {tuple(r.apps): r.users for r in patterns.app_sequences(log, entries).collect()}
     assert want and got == want
+
+
+def most_alike(weights, clicks):
+    """Cosine of every user with every advertiser's clickers, by the definition."""
+    users = {u for u, _, _ in weights}
+    held = Counter(t for _, t, _ in weights if t is not None)
+    profiles = {u: {} for u in users}
+    for u, t, w in weights:
+        if t is not None:
+            profiles[u][t] = w * math.log(len(users) / held[t])
+    want = {}
+    for a in {a for _, a in clicks}:
+        model = Counter()
+        for u in {u for u, b in clicks if b == a}:
+            model.update(profiles.get(u, {}))
+        for u in users - {u for u, b in clicks if b == a}:
+            dot = sum(v * model[t] for t, v in profiles[u].items())
+            if dot > 0:
+                want[a, u] = dot / math.hypot(*profiles[u].values()) / math.hypot(*model.values())
+    return want
+
+
+@pytest.mark.parametrize("listed, at_once", [(5, 1_000_000), (7, 150), (10_000, 400)])
+def test_expanded_audiences_match_brute_force(spark, listed, at_once):
+    rng = random.Random(8)
+    weights = [(f"IM: {u}", t, rng.randint(1, 9)) for u in range(120)
+               for t in ["all", None, *{f"t{int(rng.expovariate(0.2))}" for _ in range(rng.randint(0, 9))}]]
+    clicks = [(rng.randrange(130), rng.randrange(9)) for _ in range(60)]
+    log = log_of(spark, [event(str(u), "01 10:00:00", requestmode=3, advertisersid=a) for u, a in clicks + clicks[:9]]
+                 + [event("1", "01 10:00:00", requestmode=3, advertisersid=None), event("2", "01 10:00:00", requestmode=2, advertisersid=77),
+                    event("3", "01 10:00:00", requestmode=3, advertisersid=78, iseffective=0), event("", "01 10:00:00", requestmode=3)])
+    table = spark.createDataFrame(weights, "user_id string, tag string, weight bigint")
+    want = most_alike(weights, [(f"IM: {u}", a) for u, a in clicks])
+    got = {(r.advertisersid, r.user_id): r.similarity for r in audience_expansion(log, table, listed, at_once).collect()}
+    for a in {a for a, _ in want}:
+        scores = sorted((s for (b, _), s in want.items() if b == a), reverse=True)[:listed]
+        assert np.allclose(sorted((s for (b, _), s in got.items() if b == a), reverse=True), scores, atol=1e-9)
+    assert all(math.isclose(s, want[pair], abs_tol=1e-9) for pair, s in got.items())
+    assert {a for a, _ in got} == {a for a, _ in want}
+
+
+def test_no_clicks_expand_no_audience(spark):
+    table = spark.createDataFrame([("IM: a", "x", 1)], "user_id string, tag string, weight bigint")
+    assert audience_expansion(log_of(spark, [event("a", "01 10:00:00")]), table).count() == 0
+    assert audience_expansion(log_of(spark, [event("a", "01 10:00:00")]).limit(0), table.limit(0)).count() == 0
