@@ -26,6 +26,7 @@ AXES = 4
 BITS = 12
 RANGE_ROWS = 2048
 WIDEST = 64
+TOGETHER = 2 * WIDEST * RANGE_ROWS
 PRODUCTS = 4_000_000
 SAMPLE_QUERIES = 64
 SAMPLE_KEYS = 200_000
@@ -193,24 +194,72 @@ def _windows(candidates, queries, curves, k, recall):
     return [c[wide - 1::wide] for c in cuts], -(-reach // wide)
 
 
+class Cells:
+    """Where rows of a range are compared.
+
+    A range with more than ``most`` candidates or queries is split both ways into a grid of cells:
+    a candidate goes to one row of cells, a query to one column, so every pair still meets once.
+    ``counts`` holds, per curve, the candidates and the queries of each range.
+    """
+
+    def __init__(self, counts: list[np.ndarray], most: int) -> None:
+        self.parts = [-(-np.maximum(c, 1) // most) for c in counts]
+        self.begins = [np.cumsum(p[0] * p[1]) - p[0] * p[1] for p in self.parts]
+
+    def of(self, curve: int, place: np.ndarray, ids: np.ndarray, query: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows go to which cells, for rows with ``ids`` in the ranges ``place``."""
+        down, across = self.parts[curve][:, place]
+        mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+        times = down if query else across
+        row = np.repeat(np.arange(len(place)), times)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+        cell = nth * across[row] + (mixed % across)[row] if query else (mixed % down)[row] * across[row] + nth
+        return row, self.begins[curve][place][row] + cell
+
+
 def _search(candidates, queries, curves, cuts, reach, k):
-    """Compares queries and candidates that meet in a range; both are sent there by its number."""
+    """Compares queries and candidates that meet in a range; both are sent to its cells."""
     size = len(curves.maps[0]) - 1
 
+    def ranges(vectors, query):
+        """The rows of each range on each curve; a query belongs to those next to its own too."""
+        for curve, (cut, key) in enumerate(zip(cuts, curves.keys(vectors, query=query))):
+            home = np.searchsorted(cut, key)
+            for step in range(-reach, reach + 1) if query else (0,):
+                row = np.flatnonzero((home + step >= 0) & (home + step <= len(cut)))
+                yield curve, row, home[row] + step
+
+    def count(query):
+        def rows_in(batches):
+            for batch in batches:
+                if batch.num_rows:
+                    for curve, _, place in ranges(_matrix(batch.column(0)), query):
+                        found, rows = np.unique(place, return_counts=True)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(found), curve)), pa.array(found), pa.array(rows)], ["curve", "range", "rows"])
+        return rows_in
+
+    # One number for each range, as many as there are cuts.
+    counts = [np.zeros((2, len(cut) + 1), np.int64) for cut in cuts]
+    for query, table in enumerate((candidates, queries)):
+        sizes = table.select("embedding").mapInArrow(count(bool(query)), "curve bigint, range bigint, rows bigint") \
+            .groupBy("curve", "range").agg(F.sum("rows").alias("rows")).where(F.col("rows") > TOGETHER).toArrow()
+        for curve, place, rows in zip(*(c.to_pylist() for c in sizes.columns)):
+            counts[curve][query, place] = rows
+    cells = Cells(counts, TOGETHER)
+
     def spread(query):
         def place(batches):
             for batch in batches:
                 if not batch.num_rows:
                     continue
-                found = curves.keys(_matrix(batch.column("embedding")), query=query)
-                for curve, (cut, key) in enumerate(zip(cuts, found)):
-                    home = np.searchsorted(cut, key)
-                    for step in range(-reach, reach + 1) if query else (0,):
-                        row = np.flatnonzero((home + step >= 0) & (home + step <= len(cut)))
-                        part = batch.take(pa.array(row))
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array((home[row] + step) * CURVES + curve), pa.array(np.full(len(row), query)),
-                             part.column(0), part.column(1), part.column(2)], ["range", "query", "a", "b", "embedding"])
+                ids = np.asarray(batch.column(0))
+                for curve, row, at in ranges(_matrix(batch.column(2)), query):
+                    pick, cell = cells.of(curve, at, ids[row], query)
+                    part = batch.take(pa.array(row[pick]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(cell * CURVES + curve), pa.array(np.full(len(cell), query)),
+                         part.column(0), part.column(1), part.column(2)], ["cell", "query", "a", "b", "embedding"])
         return place
 
     def compare(batches):
@@ -224,16 +273,16 @@ def _search(candidates, queries, curves, cuts, reach, k):
                         [pa.array(a[part][rows]), pa.array(b[part][rows].astype(np.int32)), pa.array(ids), pa.array(scores)],
                         ["same", "same2", "vec_id", "score"])
 
-    schema = "range bigint, query boolean, a bigint, b bigint, embedding array<float>"
-    one = candidates.select(F.col("vec_id").alias("a"), F.lit(0).cast("bigint").alias("b"), F.col("embedding").cast("array<float>").alias("embedding"))
-    two = queries.select(F.col("same").alias("a"), F.col("same2").cast("bigint").alias("b"), F.col("embedding").cast("array<float>").alias("embedding"))
+    schema = f"cell bigint, query boolean, a bigint, b bigint, embedding {candidates.schema['embedding'].dataType.simpleString()}"
+    one = candidates.select(F.col("vec_id").cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b"), "embedding")
+    two = queries.select(F.col("same").alias("a"), F.col("same2").cast("bigint").alias("b"), "embedding")
     return one.mapInArrow(spread(False), schema).unionByName(two.mapInArrow(spread(True), schema)) \
-        .repartition("range").sortWithinPartitions("range") \
+        .repartition("cell").sortWithinPartitions("cell") \
         .mapInArrow(compare, "same bigint, same2 int, vec_id bigint, score double")
 
 
 def _runs(batches, size):
-    """Groups sorted rows by range."""
+    """Groups sorted rows by cell."""
     held: list[list[np.ndarray]] = []
     current = None
     for batch in batches:

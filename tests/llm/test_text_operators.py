@@ -372,6 +372,34 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_cells_bound_a_crowded_range():
+    ids = np.random.default_rng(4).integers(-2 ** 62, 2 ** 62, 5000)
+    place = np.where(np.arange(5000) < 4000, 1, 2)
+    cells = neighbours.Cells([np.array([[0, 4000, 1000], [0, 900, 50]])], 300)
+    held, asked = {}, {}
+    for rows, table, query in ((ids, held, False), (ids[3100:4050], asked, True)):
+        for row, cell in zip(*cells.of(0, place if not query else place[3100:4050], rows, query)):
+            table.setdefault(int(cell), []).append(int(row))
+    met = [(a, b) for cell, queries in asked.items() for a in queries for b in held[cell]]
+    assert len(met) == len(set(met)) == 900 * 4000 + 50 * 1000
+    assert max(map(len, held.values())) < 450 and max(map(len, asked.values())) < 450
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_crowded_ranges_are_searched_in_parts(spark, monkeypatch, kind):
+    monkeypatch.setattr(neighbours, "TOGETHER", 200)
+    rng = np.random.default_rng(2)
+    vectors = np.concatenate([1 + rng.normal(size=(1500, 8)) * 1e-6, rng.normal(size=(500, 8))])
+    vectors = vectors.astype(np.float32 if kind == "float" else np.float64).astype(np.float64)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], f"vec_id bigint, embedding array<{kind}>")
+    got = {}
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5, recall=1.0).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = r.score
+    for q in range(0, 2000, 20):
+        best = np.sort(np.delete(vectors @ vectors[q], q))[::-1][:5]
+        assert np.allclose([got[q][i] for i in range(1, 6)], best, rtol=0, atol=1e-12)
+
+
 def test_document_lengths_across_blocks(spark):
     rng = random.Random(10)
     rows, expected = [], []
