@@ -268,6 +268,35 @@ def test_personal_data_spans(spark, empty):
     assert private.find_personal_data(empty).count() == 0
 
 
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_personal_data_equals_plain_patterns_on_random_texts(spark):
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    }
+    # Random pieces made up for the test; they belong to nobody.
+    rng = random.Random(12)
+    pieces = [*"0123456789.-+@ ()%_aZ", "😀", "é", "٣", "\n", "1.2.3.4", "007.255.256", "a@b.c", "4111 1111 1111 1111", "+1 (555) 010-",
+              "00000000000000", "@x-.y", "+49 30 123456"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(4000)]
+    seen = set()
+    for r in private.find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect():
+        want = [(m.start(), at, m.end(), kind) for at, (kind, (pattern, valid)) in enumerate(plain.items())
+                for m in re.finditer(pattern, texts[r.doc_id]) if valid(m.group())]
+        assert [(s.start, s.end, s.kind) for s in r.base_spans] == [(a, b, kind) for a, _, b, kind in sorted(want)], texts[r.doc_id]
+        seen |= {kind for *_, kind in want}
+    assert seen == set(plain)
+
+
 def test_terms_that_give_an_entity_away_are_masked(spark):
     rng = random.Random(7)
     rows = [(i, words(rng, 40)) for i in range(300)]
