@@ -36,6 +36,7 @@ GRAMS_AT_ONCE = 3 << 22
 GRAMS_PER_BATCH = 1 << 18
 GRAMS_PER_GROUP = 50_000
 TEXT_AT_ONCE = 1 << 19
+RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 GRAM, WORD, TEXT = range(3)
 
 
@@ -262,6 +263,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     Returns the columns of ``docs`` without ``text``, and ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score``, ``score`` (log10 probability) and ``bits_per_byte``.
+    Columns of ``docs`` with these names are replaced; those that begin with ``_`` are left out.
     A to Z are read in lower case; tokens are runs without ASCII white space, and an end mark
     after each text.  A null text counts as empty; a null ``training`` as false.  With nothing to
     learn from, every byte is equally likely.  Words are counted by 64-bit hashes.  Frequent words
@@ -301,7 +303,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         "times": np.asarray(common["times"])[order]})
     del frequent, keys, values, weights
     unit = float(tokens + distinct + 1)
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c.lower() not in ("text", *RESULTS) and not c.startswith("_")]
 
     def scores(batches):
         a = shared.open()

@@ -325,9 +325,9 @@ def test_shards_are_even_stable_and_gapless(spark, empty):
 def test_likelihood(spark, odd, empty):
     rng = random.Random(8)
     rows = ODD + [(100 + i, words(rng, 50)) for i in range(100)]
-    docs = spark.createDataFrame(rows, DOCS).withColumn("score", F.lit("old")).drop("score")
+    docs = spark.createDataFrame(rows, DOCS).withColumns({c: F.lit("old") for c in ("Score", "n_known", "_row", "lang")})
     got = modelling.score_texts(docs, F.col("doc_id") % 7 != 2).collect()
-    assert len(got) == len(rows)
+    assert len(got) == len(rows) and set(got[0].asDict()) == {"doc_id", "lang", *modelling.RESULTS}
 
     def split(text):
         return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
