@@ -23,7 +23,6 @@ from pyspark.sql.window import Window
 
 from bidlens.functions.codes import carrier_code, network_code, os_code
 from bidlens.functions.geohash import geohash6_text
-from bidlens.functions.parsing import is_not_blank
 from bidlens.operators.identity import identified_events
 from bidlens.operators.lookups import broadcast_if_small, resolve_app_name
 
@@ -56,7 +55,6 @@ def slot_code(c: Column) -> Column:
 
 
 _FIXED = 6
-_APP_POS = 2
 
 
 def _tag_strings(app: Column, areas: Column | None) -> Column:
@@ -75,30 +73,34 @@ def _tag_strings(app: Column, areas: Column | None) -> Column:
 
 
 def _exploded_tags(df: DataFrame, keys: list[str], app: Column, areas: Column | None = None,
-                   extra: tuple[str, ...] = (), keyword_prefix: str = "",
+                   keyword_prefix: str = "",
                    min_len: int = 3, max_len: int = 8) -> DataFrame:
-    """``keys + extra + [tag, word, pos]`` per tag; keywords outside the length bounds
+    """``keys + [tag, word, pos]`` per tag; keywords outside the length bounds
     are dropped, and keywords carry their raw ``word`` for the stop-word check."""
     no_areas = F.array().cast("array<string>")
     n_areas = F.size(F.coalesce(areas, no_areas)) if areas is not None else F.lit(0)
-    exploded = df.select(*keys, *extra, n_areas.alias("_n_areas"),
+    exploded = df.select(*keys, n_areas.alias("_n_areas"),
                          F.posexplode(_tag_strings(app, areas)).alias("pos", "_t"))
     is_keyword = F.col("pos") >= F.lit(_FIXED) + F.col("_n_areas")
     kept = exploded.where(~is_keyword | F.length("_t").between(min_len, max_len))
     tag = F.when(is_keyword, F.concat(F.lit(keyword_prefix), F.col("_t"))) \
         .otherwise(F.col("_t"))
-    return kept.select(*keys, *extra, tag.alias("tag"),
+    return kept.select(*keys, tag.alias("tag"),
                        F.when(is_keyword, F.col("_t")).alias("word"), "pos")
 
 
 def event_tags(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
-               keyword_prefix: str = "", area_cells: DataFrame | None = None) -> DataFrame:
-    """Unmerged tags ``(sessionid, user_id, tag, weight)`` of every event with a user id.
+               keyword_prefix: str = "", area_cells: DataFrame | None = None,
+               user: str | None = None) -> DataFrame:
+    """Unmerged tags ``(sessionid, user_id, tag, weight)`` of every event with a user id;
+    ``user`` names a column to use as the user id.
 
     With ``area_cells``, each business area of the event's geohash cell is a further
     unprefixed tag (the cell table is joined per row, broadcast when proven small).
     """
     events = identified_events(log).where(F.col("user_id").isNotNull())
+    if user is not None:
+        events = events.withColumn("user_id", F.col(user))
     named = resolve_app_name(events, entries, "_app")
     areas = None
     if area_cells is not None:
@@ -114,45 +116,25 @@ def event_tags(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
 
 
 def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
-                     keyword_prefix: str = "", area_cells: DataFrame | None = None,
-                     user: str | None = None) -> DataFrame:
-    """Summed tag weights per ``(user_id, tag)``; ``user`` names a column to use as the user id.
-
-    App tags whose own name is blank carry the app id and are merged per (user, app id) first,
-    so only that small aggregate meets the dictionary.  With ``area_cells``, an event's geohash
-    cell travels through the same scan as one more tag, and the merged cells are replaced by
-    their business areas; cells without areas give no tag.
+                     keyword_prefix: str = "", area_cells: DataFrame | None = None) -> DataFrame:
+    """Summed tag weights per ``(user_id, tag)``.
+
+    App names are resolved before tags are merged, so tags are shuffled only once.  With
+    ``area_cells``, an event's geohash cell travels through the same scan as one more tag, and
+    the merged cells are replaced by their business areas; cells without areas give no tag.
     """
-    events = identified_events(log).where(F.col("user_id").isNotNull())
-    if user is not None:
-        events = events.withColumn("user_id", F.col(user))
-    own = F.when(is_not_blank(F.col("appname")), F.col("appname"))
-    events = events.withColumn("_needs_lookup", own.isNull() & F.col("appid").isNotNull())
-    cell = None if area_cells is None else F.array(geohash6_text(F.col("lat"), F.col("long")))
-    tagged = _exploded_tags(events, ["user_id"], F.coalesce(own, F.col("appid")), cell,
-                            extra=("_needs_lookup",), keyword_prefix=keyword_prefix)
-    kept = _drop_stop_words(tagged, stop_words)
-    is_cell = F.lit(False) if cell is None else F.col("pos") == _FIXED
-    kind = F.when((F.col("pos") == _APP_POS) & F.col("_needs_lookup"), "app") \
-        .when(is_cell, "cell").otherwise("tag")
-    partial = kept.groupBy("user_id", "tag", kind.alias("kind")).agg(F.count(F.lit(1)).alias("weight"))
-    d = broadcast_if_small(entries.select(F.col("appid").alias("_dict_appid"),
-                                          F.col("appname").alias("_dict_name")))
-    joined = _look_up(partial, d, "app", "_dict_appid")
-    name = F.when(F.col("kind") == "app", F.coalesce("_dict_name", "tag")).otherwise(F.col("tag"))
     if area_cells is None:
-        return merge_tag_weights(joined.select("user_id", name.alias("tag"), "weight"))
+        return merge_tag_weights(event_tags(log, entries, stop_words, keyword_prefix))
+    events = resolve_app_name(identified_events(log).where(F.col("user_id").isNotNull()), entries, "_app")
+    cell = F.array(geohash6_text(F.col("lat"), F.col("long")))
+    kept = _drop_stop_words(_exploded_tags(events, ["user_id"], F.col("_app"), cell, keyword_prefix=keyword_prefix), stop_words)
+    partial = kept.groupBy("user_id", "tag", (F.col("pos") == _FIXED).alias("is_cell")).agg(F.count(F.lit(1)).alias("weight"))
     cells = broadcast_if_small(area_cells.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas")))
-    names = F.when(F.col("kind") == "cell", F.col("_areas")).otherwise(F.array(name))
-    return merge_tag_weights(_look_up(joined, cells, "cell", "_cell").select(
-        "user_id", F.explode(names).alias("tag"), "weight"))
-
-
-def _look_up(tags: DataFrame, table: DataFrame, kind: str, key: str) -> DataFrame:
-    """Joins tags of one kind with ``table``; all others are spread by user, not by tag."""
-    wanted = F.col("kind") == kind
-    own = F.when(wanted, F.col("tag")).otherwise(F.col("user_id"))
-    return tags.join(table, wanted & (own == F.col(key)), "left")
+    # Tags that are no cells are spread by user, not by tag.
+    key = F.when(F.col("is_cell"), F.col("tag")).otherwise(F.col("user_id"))
+    names = F.when(F.col("is_cell"), F.col("_areas")).otherwise(F.array("tag"))
+    return merge_tag_weights(partial.join(cells, F.col("is_cell") & (key == F.col("_cell")), "left")
+                             .select("user_id", F.explode(names).alias("tag"), "weight"))
 
 
 def session_keywords(log: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def _marked(rows: DataFrame, key: Column, erased: DataFrame) -> DataFrame:
 
 def _marked_log(spark: SparkSession, path: str, run_path: str) -> DataFrame:
     # Events without ids are spread by session; as one null key they would all meet in one task.
-    key = F.coalesce(id_set(), F.concat(F.lit("session "), F.col("sessionid")))
-    return _marked(read_log_store(spark, path), key, spark.read.schema("id_set string").parquet(f"{run_path}/id_sets"))
+    key = F.coalesce(id_set(), F.concat(F.lit("session without ids "), F.col("sessionid")).cast("binary"))
+    return _marked(read_log_store(spark, path), key, spark.read.schema("id_set binary").parquet(f"{run_path}/id_sets"))
 
 
 def _marked_profiles(spark: SparkSession, path: str, run_path: str) -> DataFrame:

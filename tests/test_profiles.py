@@ -140,3 +140,11 @@ def test_profile_day_changes(spark, sf001):
     assert got == [("1", 1, 0, 0), ("2", 1, 0, 1), ("3", 0, 1, 0)]
     rows = P.profile_day_changes(spark, sf001).collect()
     assert_same_rows(rows, duckdb_rows(sf001, load_sql("profile_day_changes")))
+
+
+def test_tag_weights_are_shuffled_once(spark, sf0001):
+    log = P._log(spark, sf0001)
+    entries = spark.createDataFrame([("a", "App")], "appid string, appname string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    plan = TG.user_tag_weights(log, entries, stop)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
