@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bidlens.operators import expansion
 from bidlens.operators import link_measures as LM
 from bidlens.operators import patterns
 from bidlens.operators.audience import seconds_of
@@ -270,3 +271,9 @@ def test_no_clicks_expand_no_audience(spark):
     table = spark.createDataFrame([("IM: a", "x", 1)], "user_id string, tag string, weight bigint")
     assert audience_expansion(log_of(spark, [event("a", "01 10:00:00")]), table).count() == 0
     assert audience_expansion(log_of(spark, [event("a", "01 10:00:00")]).limit(0), table.limit(0)).count() == 0
+
+
+def test_larger_audiences_are_not_sent_more_often():
+    """Each user is sent once per piece of the models, and each model once per piece of the users."""
+    small, large = (expansion._pieces(n, expansion.ENTRIES_AT_ONCE) for n in (1_000_000, 10_000_000))
+    assert 1 < small == large
