@@ -9,6 +9,8 @@ in full before the store is touched, so no row is lost if executors or the job i
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from bidlens.sinks.log_store import DAY, read_log_store
 from bidlens.sinks.profile_store import read_store
 
 ACCOUNT = "store string, day string, kept_rows bigint, erased_rows bigint"
+DAYS_AT_ONCE = 4
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
 
 
@@ -91,20 +94,31 @@ def _marked_profiles(spark: SparkSession, path: str, run_path: str) -> DataFrame
 
 
 def _rewrite(spark: SparkSession, path: str, day: str, account: DataFrame, staged: str, marked) -> None:
-    """Replaces each day that holds erased rows by its other rows."""
+    """Replaces each day that holds erased rows by its other rows.
+
+    Each day is written by itself, straight from its own files; several at once would have to be
+    shuffled or sorted by day, with all their columns.
+    """
     touched = account.where("erased_rows > 0").select("day", "kept_rows").collect()  # one row per day
     if not touched:
         return
-    if not exists(spark, f"{staged}/_SUCCESS"):
-        days = F.broadcast(spark.createDataFrame([(r.day,) for r in touched], "_day string"))
-        marked().where(~F.col("_erased")).drop("_erased") \
-            .join(days, F.col(day).eqNullSafe(F.col("_day")), "left_semi").hint("rebalance", day) \
-            .write.mode("overwrite").partitionBy(day).parquet(staged)
     schema = spark.read.parquet(path).drop(day).schema
-    if any(r.kept_rows for r in touched):
-        rows = spark.read.schema(f"{schema.toDDL()}, {day} string").parquet(staged)
-        rows.hint("rebalance", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(day).parquet(path)
+    left = [r.day for r in touched if r.kept_rows]
+    if left and not exists(spark, f"{staged}/_COMPLETE"):
+        _write_days(marked().where(~F.col("_erased")).drop("_erased"), day, left, staged)
+        write_small_text(spark, f"{staged}/_COMPLETE", "complete")
+    if left:
+        _write_days(spark.read.schema(f"{schema.toDDL()}, {day} string").parquet(staged), day, left, path)
     for gone in (r for r in touched if not r.kept_rows):  # a day without rows is not overwritten above
         name = NO_DAY if gone.day is None else gone.day
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{day}={name}")
+
+
+def _write_days(rows: DataFrame, day: str, days: list[str | None], path: str) -> None:
+    def write(value: str | None) -> None:
+        one = F.lit(value).cast("string")
+        rows.where(F.col(day).eqNullSafe(one)).withColumn(day, one) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        list(pool.map(write, days))

@@ -1,6 +1,7 @@
 """Erasure of people from both stores, also after a run that stopped half-way."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bidlens.functions.schema import LOG_SCHEMA
 from bidlens.sinks import erasure
@@ -61,3 +62,16 @@ def test_separate_profile_versions_are_refused(spark, stores):
     add_profiles(spark, spark.createDataFrame([("IM: anna", "(z,1)")], "user_id string, tags string"), stores[1], "20260223")
     with pytest.raises(ValueError, match="versions"):
         erasure.erase_people(spark, *stores)
+
+
+def test_remaining_rows_are_written_without_a_shuffle(spark, stores, monkeypatch):
+    write, plans = DataFrameWriter.parquet, {}
+
+    def noting(self, path, *args, **options):
+        plans.setdefault(path, []).append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    check(spark, stores, erasure.erase_people(spark, *stores))
+    written = [plan for path in (stores[0], f"{stores[3]}/ad_log") for plan in plans[path]]
+    assert written and not any("Exchange hashpartitioning" in plan for plan in written)
