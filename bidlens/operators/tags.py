located_profile_run: compute an event's cell once, not for each tag

Symptom: Building profiles with business areas took most of its CPU time in the stage that turns events into tags.
Evidence: On 335,289 log rows that stage used 85 CPU seconds. The plan computed the geohash cell, with its number parsing, again in the filter and projection after the tags were expanded, so for each tag of each event.
Fix: The cell is a column before the tags are expanded, and is only read afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1395 -> 737 s, shuffle 1.30 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 81 -> 16 s, peak JVM execution memory of a task 304 -> 306 MB; at 6 GB of input CPU 8446 -> 1918 s, shuffle 8.55 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.64 GB, longest task 199 -> 24 s, peak JVM execution memory of a task 438 -> 508 MB; with hot keys, at 1 GB of input CPU 1459 -> 715 s, shuffle 1.29 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 86 -> 20 s, peak JVM execution memory of a task 304 -> 306 MB.

@@ -126,8 +126,10 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
     if area_cells is None:
         return merge_tag_weights(event_tags(log, entries, stop_words, keyword_prefix))
     events = resolve_app_name(identified_events(log).where(F.col("user_id").isNotNull()), entries, "_app")
-    cell = F.array(geohash6_text(F.col("lat"), F.col("long")))
-    kept = _drop_stop_words(_exploded_tags(events, ["user_id"], F.col("_app"), cell, keyword_prefix=keyword_prefix), stop_words)
+    # A column of its own: as an expression, the cell would be computed again for each tag of the event.
+    located = events.withColumn("_event_cell", geohash6_text(F.col("lat"), F.col("long")))
+    tagged = _exploded_tags(located, ["user_id"], F.col("_app"), F.array("_event_cell"), keyword_prefix=keyword_prefix)
+    kept = _drop_stop_words(tagged, stop_words)
     partial = kept.groupBy("user_id", "tag", (F.col("pos") == _FIXED).alias("is_cell")).agg(F.count(F.lit(1)).alias("weight"))
     cells = broadcast_if_small(area_cells.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas")))
     # Tags that are no cells are spread by user, not by tag.

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bidlens.functions.geohash import PAIR_CHARS
 from bidlens.operators import identity as I
 from bidlens.operators import profiles as PR
 from bidlens.operators import tags as TG
@@ -148,3 +149,12 @@ def test_tag_weights_are_shuffled_once(spark, sf0001):
     stop = spark.createDataFrame([("the",)], "word string")
     plan = TG.user_tag_weights(log, entries, stop)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_event_cells_are_computed_once(spark, sf0001):
+    entries = spark.createDataFrame([("a", "App")], "appid string, appname string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    cells = spark.createDataFrame([("wx4ew8", ["A"])], "geohash string, areas array<string>")
+    weights = TG.user_tag_weights(P._log(spark, sf0001), entries, stop, area_cells=cells)
+    plan = weights._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(PAIR_CHARS in line for line in plan.splitlines()) == 1
