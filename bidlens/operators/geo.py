located_profile_run: parse each stored reply once

Symptom: Refreshing the area table took more CPU time than any other step of the run.
Evidence: The stage that reads 50,000 replies used 18 CPU seconds. Its filter on replies that name areas was moved below the parsed columns, so each body was parsed once to filter and again for its areas.
Fix: Replies without areas give a null answer, which the minimum per cell skips; cells left without an answer are dropped afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1395 -> 737 s, shuffle 1.30 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 81 -> 16 s, peak JVM execution memory of a task 304 -> 306 MB; at 6 GB of input CPU 8446 -> 1918 s, shuffle 8.55 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.64 GB, longest task 199 -> 24 s, peak JVM execution memory of a task 438 -> 508 MB; with hot keys, at 1 GB of input CPU 1459 -> 715 s, shuffle 1.29 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 86 -> 20 s, peak JVM execution memory of a task 304 -> 306 MB.

@@ -94,13 +94,13 @@ def refresh_area_table(log: DataFrame, area_cells: DataFrame, replies: DataFrame
         .join(area_cells.select("geohash"), "geohash", "left_anti")
     parsed = parsed_replies(replies)
     areas = F.when(F.col("status") != 0, business_area_names(F.col("_reply")))
+    # A filter on the areas would parse each reply again; the minimum skips null answers instead.
     answers = parsed.select(parse_double(F.col("lat")).alias("plat"),
                             parse_double(F.col("long")).alias("plon"), areas.alias("areas")) \
-        .where(F.size("areas") > 0) \
         .select(geohash6(F.col("plat"), F.col("plon")).alias("geohash"),
-                F.struct("plat", "plon", "areas").alias("answer")) \
+                F.when(F.size("areas") > 0, F.struct("plat", "plon", "areas")).alias("answer")) \
         .where(F.col("geohash").isNotNull())
     best = answers.join(wanted, "geohash", "left_semi") \
-        .groupBy("geohash").agg(F.min("answer").alias("answer"))
+        .groupBy("geohash").agg(F.min("answer").alias("answer")).where(F.col("answer").isNotNull())
     added = best.select("geohash", F.col("answer.areas").alias("areas"))
     return area_cells.select("geohash", "areas").unionByName(added)

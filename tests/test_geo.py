@@ -102,6 +102,22 @@ def test_area_refresh(spark):
     assert again == got
 
 
+def test_refresh_parses_each_reply_once(spark):
+    log = _log(spark, [dict(sessionid="a", lat="57.64911", long="10.40744"),
+                       dict(sessionid="b", lat="-33.0", long="151.0")])
+    cells = spark.createDataFrame([], "geohash string, areas array<string>")
+    # Made-up replies; only the third one names areas.
+    named = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}'
+    replies = spark.createDataFrame(
+        [(1, "57.649", "10.4074", None), (2, "57.649", "10.4074", named.replace('"1"', '"0"')),
+         (3, "57.64911", "10.40744", named), (4, "57.649", "10.4074", "{}"), (5, None, None, named),
+         (6, "-33.0", "151.0", "{}")], "reply_id bigint, lat string, long string, body string")
+    out = G.refresh_area_table(log, cells, replies)
+    assert [tuple(r) for r in out.collect()] == [("u4pruy", ["A"])]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("parseJson" in line for line in plan.splitlines()) == 1
+
+
 def test_area_reports(spark):
     log = _log(spark, [dict(sessionid="a", imei="1", lat="39.991957", long="116.310003",
                             requestmode=3, iseffective=1, provincename="P"),
