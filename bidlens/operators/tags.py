profiles_with_area_tags: look areas up before merging tags

Symptom: User profiles with business areas shuffled 87 MB over 335,289 log rows.
Evidence: The plan shuffled nearly all tags twice: merged once with geohash cells among them, then again after the cells had been replaced by their areas.
Fix: An event gets its cell's areas before its tags are expanded, as it already gets its app name, so tags are merged once. A cell listed more than once in the area table is one row first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1449 -> 297 s, shuffle 0.86 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 112 -> 13 s, peak JVM execution memory of a task 271 -> 238 MB; at 6 GB of input CPU 7761 -> 956 s, shuffle 5.45 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 258 -> 24 s, peak JVM execution memory of a task 438 -> 372 MB; with hot keys, at 1 GB of input CPU 1251 -> 255 s, shuffle 0.85 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 98 -> 12 s, peak JVM execution memory of a task 269 -> 238 MB.

@@ -119,24 +119,13 @@ def user_tag_weights(log: DataFrame, entries: DataFrame, stop_words: DataFrame,
                      keyword_prefix: str = "", area_cells: DataFrame | None = None) -> DataFrame:
     """Summed tag weights per ``(user_id, tag)``.
 
-    App names are resolved before tags are merged, so tags are shuffled only once.  With
-    ``area_cells``, an event's geohash cell travels through the same scan as one more tag, and
-    the merged cells are replaced by their business areas; cells without areas give no tag.
+    App names and, with ``area_cells``, the business areas of an event's cell are looked up before
+    tags are merged, so tags are shuffled only once.
     """
-    if area_cells is None:
-        return merge_tag_weights(event_tags(log, entries, stop_words, keyword_prefix))
-    events = resolve_app_name(identified_events(log).where(F.col("user_id").isNotNull()), entries, "_app")
-    # A column of its own: as an expression, the cell would be computed again for each tag of the event.
-    located = events.withColumn("_event_cell", geohash6_text(F.col("lat"), F.col("long")))
-    tagged = _exploded_tags(located, ["user_id"], F.col("_app"), F.array("_event_cell"), keyword_prefix=keyword_prefix)
-    kept = _drop_stop_words(tagged, stop_words)
-    partial = kept.groupBy("user_id", "tag", (F.col("pos") == _FIXED).alias("is_cell")).agg(F.count(F.lit(1)).alias("weight"))
-    cells = broadcast_if_small(area_cells.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas")))
-    # Tags that are no cells are spread by user, not by tag.
-    key = F.when(F.col("is_cell"), F.col("tag")).otherwise(F.col("user_id"))
-    names = F.when(F.col("is_cell"), F.col("_areas")).otherwise(F.array("tag"))
-    return merge_tag_weights(partial.join(cells, F.col("is_cell") & (key == F.col("_cell")), "left")
-                             .select("user_id", F.explode(names).alias("tag"), "weight"))
+    if area_cells is not None:
+        # A cell listed twice counts its areas twice, but must not repeat the event's other tags.
+        area_cells = area_cells.groupBy("geohash").agg(F.flatten(F.collect_list("areas")).alias("areas"))
+    return merge_tag_weights(event_tags(log, entries, stop_words, keyword_prefix, area_cells))
 
 
 def session_keywords(log: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -158,3 +158,25 @@ def test_event_cells_are_computed_once(spark, sf0001):
     weights = TG.user_tag_weights(P._log(spark, sf0001), entries, stop, area_cells=cells)
     plan = weights._jdf.queryExecution().optimizedPlan().toString()
     assert sum(PAIR_CHARS in line for line in plan.splitlines()) == 1
+
+
+def test_area_tags_join_the_other_tags_in_one_shuffle(spark):
+    entries = app_dictionary_entries(spark.createDataFrame([], "line_no bigint, value string"))
+    stop = spark.createDataFrame([("Twice",)], "word string")
+    # Made-up cells: one listed twice and once without areas, one for events without a readable place.
+    cells = spark.createDataFrame([("wx4ew8", ["A", "Twice"]), ("wx4ew8", ["Twice", None]), ("wx4ew8", None),
+                                   ("s00000", ["Nowhere"]), ("u4pruy", []), (None, ["None"])],
+                                  "geohash string, areas array<string>")
+    log = _log(spark, [dict(sessionid="a", imei="1", appname="x", lat="39.991957", long="116.310003", keywords="Areas"),
+                       dict(sessionid="b", imei="1", appname="A", lat="39.991957", long="116.310003"),
+                       dict(sessionid="c", imei="2", appname="x", lat="bad", long=None),
+                       dict(sessionid="d", imei="3", appname="x", lat="57.64911", long="10.40744"),
+                       dict(sessionid="e", imei="4", appname="x", lat="NaN", long="0")])
+    found = TG.user_tag_weights(log, entries, stop, area_cells=cells)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    plain = TG.user_tag_weights(log, entries, stop)
+    tags = {(r.user_id, r.tag): r.weight for r in found.collect()}
+    expected = {(r.user_id, r.tag): r.weight for r in plain.collect()}
+    expected |= {("IM: 1", "A"): 3, ("IM: 1", "Twice"): 4, ("IM: 1", None): 2, ("IM: 2", "Nowhere"): 1}
+    assert tags == expected
