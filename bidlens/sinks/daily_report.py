funnel_restatement_run: do not shuffle the stored log to meet a batch

Symptom: Adding a late batch of 70,702 lines to 335,289 stored rows wrote 757 MB of shuffle data and read 549 MB.
Evidence: To keep only the stored days that the batch names, the stored log was shuffled by day with all 85 columns, once to compare hashes and again to compare rows in full: 208 MB each time. The batch was shuffled once more by hash.
Fix: The days are broadcast; each is a folder of the store, so they stay few. The hashes found in both are broadcast when measured small, as other look-up tables are; beyond that bound rows are shuffled by hash as before.
Effect: at 1 GB of input CPU 927 -> 728 s, shuffle 7.50 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.50 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 215 -> 215 MB; at 6 GB of input CPU 3582 -> 2314 s, shuffle 45.32 -> 17.92 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 8.97 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 973 -> 703 s, shuffle 7.50 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.50 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.funnel import FUNNEL_METRICS
 from bidlens.operators.reports import daily_region_funnel
 from bidlens.sinks.files import names_in
-from bidlens.sinks.log_store import DAY, read_log_store, request_day, rows_to_add, write_log_store
+from bidlens.sinks.log_store import read_days, request_day, rows_to_add, write_log_store
 
 KEYS = ["day", "provincename", "cityname"]
 KEY_SCHEMA = "day string, provincename string, cityname string, is_new boolean"
@@ -65,9 +65,7 @@ def restate_daily_report(batch: DataFrame, store_path: str, report_path: str) ->
 
     runs = [f"{pending}/{name}" for name in names_in(spark, pending) if "_SUCCESS" in names_in(spark, f"{pending}/{name}")]
     changed = spark.read.schema(KEY_SCHEMA).parquet(*runs).distinct()
-    days = changed.select(F.coalesce("day", F.lit("")).alias("_day")).distinct()
-    log = read_log_store(spark, store_path).join(days, F.coalesce(DAY, F.lit("")) == F.col("_day"), "left_semi")
-    totals = daily_region_funnel(log)
+    totals = daily_region_funnel(read_days(spark, store_path, changed.select("day")))
     path = f"{report_path}/version={version}"
     totals.join(changed, _same_key(totals, changed)).select(*(totals[k] for k in KEYS), "is_new", *FUNNEL_METRICS) \
         .write.mode("overwrite").parquet(path)

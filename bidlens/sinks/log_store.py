@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from bidlens.functions.parsing import exact_time
 from bidlens.functions.schema import LOG_COLUMNS, LOG_SCHEMA
+from bidlens.operators.lookups import broadcast_if_small
 from bidlens.session import checkpoint_root
 
 DAY = "request_day"
@@ -34,6 +35,17 @@ def read_log_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(store_path)
 
 
+def read_days(spark: SparkSession, store_path: str, days: DataFrame) -> DataFrame:
+    """The stored log of the days in the first column of ``days``, null included.
+
+    Each day is a folder of the store, so there are few at any size of the log: they are broadcast,
+    and no log row is shuffled to meet them.
+    """
+    wanted = days.select(F.coalesce(days[0], F.lit("")).alias("_day")).distinct()
+    return read_log_store(spark, store_path) \
+        .join(F.broadcast(wanted), F.coalesce(DAY, F.lit("")) == F.col("_day"), "left_semi")
+
+
 def _row_hash() -> Column:
     """A hash of all columns; equal rows have equal ones."""
     return F.xxhash64(*(F.col(f.name) + 0.0 if f.dataType == T.DoubleType() else F.col(f.name) for f in LOG_SCHEMA))
@@ -49,10 +61,9 @@ def rows_to_add(batch: DataFrame, store_path: str) -> DataFrame:
     spark = batch.sparkSession
     checkpoint_root(spark)
     new = batch.select(*LOG_COLUMNS).distinct().withColumn("_hash", _row_hash()).checkpoint()
-    days = new.select(F.coalesce(request_day(), F.lit("")).alias("_day")).distinct()
-    stored = read_log_store(spark, store_path).join(days, F.coalesce(DAY, F.lit("")) == F.col("_day"), "left_semi") \
-        .withColumn("_hash", _row_hash())
-    known = new.select("_hash").distinct().join(stored.select("_hash"), "_hash", "left_semi").checkpoint()
+    stored = read_days(spark, store_path, new.select(request_day())).withColumn("_hash", _row_hash())
+    known = broadcast_if_small(
+        new.select("_hash").distinct().join(stored.select("_hash"), "_hash", "left_semi").checkpoint())
     alike = new.join(known, "_hash", "left_semi").select(*LOG_COLUMNS) \
         .subtract(stored.join(known, "_hash", "left_semi").select(*LOG_COLUMNS))
     return new.join(known, "_hash", "left_anti").select(*LOG_COLUMNS).unionByName(alike)

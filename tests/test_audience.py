@@ -17,6 +17,7 @@ from bidlens.operators.replies import poi_rows
 from bidlens.plans.batch import located_profile_job
 from bidlens.sinks import log_store as LS
 from bidlens.submit import run
+from tests.helpers import assert_same_rows
 
 
 def log_of(spark, rows):
@@ -126,6 +127,21 @@ def test_win_chance_is_the_closest_rising_curve(spark):
     assert not got and B.bid_landscape(log_of(spark, rows[:1]).limit(0)).count() == 0
 
 
+def test_stored_rows_are_not_shuffled_to_meet_a_batch(spark, scratch):
+    known = [event("a", "01 10:00:00"), event("b", "x"), event("c", None, cityname=None)]
+    LS.write_log_store(log_of(spark, known), f"{scratch}/log")
+    fresh = [event("a", "02 10:00:00"), event("b", "y"), event("c", None, cityname="")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        added = LS.rows_to_add(log_of(spark, known + fresh + fresh), f"{scratch}/log")
+        plan = added._jdf.queryExecution().executedPlan().toString()
+        rows = added.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert_same_rows(rows, log_of(spark, fresh).collect())
+    assert "hashpartitioning(coalesce(request_day" not in plan and "hashpartitioning(_hash" not in plan
+
+
 def test_appending_to_the_log_store_twice_adds_nothing(spark, scratch):
     old = [event("a", "01 10:00:00", winprice=0.0), event("a", "01 10:00:00", winprice=0.0), event("n", "x", winprice=float("nan"))]
     new = [event("a", "01 10:00:00", winprice=-0.0), event("n", "x", winprice=float("nan")), event("b", "01 23:00:00"),
